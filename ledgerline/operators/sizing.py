@@ -1,0 +1,23 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after counting it against an explicit row bound. Above the
+bound the DataFrame is returned unhinted, and Spark picks a shuffle join, with
+adaptive execution free to convert it at run time from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` as is.
+
+    Counting runs one small job; use it for dimension tables (the study registry,
+    the asset catalog, resolved asset ids), never for fact tables.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
