@@ -3,8 +3,9 @@
 The per-study stores are landed as three tables: files in each study's data view,
 record ids in each study's Parquet folder (in a current or an older dataset layout),
 and rows of the score files. Only locations resolved for a tracked study count.
-The resolved location lists are bounded by the registry, so they are broadcast
-after a size check; the large record tables are never shuffled for these filters.
+The resolved location lists hold at most one id per registry study (the registry
+is size-checked when the build is planned), so they are broadcast and the large
+record tables are never shuffled for these filters.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sizing import broadcast_if_small
 
 CURRENT_LAYOUT = "dataset_archivemetadata_v1"
 LEGACY_LAYOUT = "dataset_metadata"
@@ -20,7 +20,7 @@ LEGACY_LAYOUT = "dataset_metadata"
 
 def _locations(resolved_assets: DataFrame, column: str, alias: str) -> DataFrame:
     found = resolved_assets.select("study_id", F.col(column).alias(alias)).where(F.col(alias).isNotNull())
-    return broadcast_if_small(found)
+    return F.broadcast(found)
 
 
 def study_view_ids(resolved_assets: DataFrame, study_view_records: DataFrame) -> DataFrame:
