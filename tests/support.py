@@ -66,7 +66,11 @@ def spark_rows(df, columns: list[str] | None = None) -> Counter:
 
 
 def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, columns: list[str]) -> Counter:
-    return rows_of(con.execute(sql).fetchdf(), columns)
+    # Plain Python values, so DATE values stay dates instead of becoming timestamps.
+    cursor = con.execute(sql)
+    names = [d[0] for d in cursor.description]
+    index = [names.index(c) for c in columns]
+    return Counter(tuple(_norm(row[i]) for i in index) for row in cursor.fetchall())
 
 
 def assert_same_rows(df, con, sql: str) -> None:
