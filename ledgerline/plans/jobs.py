@@ -23,14 +23,14 @@ from ledgerline.sources.snapshots import SnapshotStore, read_ledger_snapshot
 from ledgerline.sources.tables import LedgerInputs, read_table
 
 
-def _plan(spark: SparkSession, root: str) -> LedgerPlan:
+def ledger_plan(spark: SparkSession, root: str) -> LedgerPlan:
     prepare_session(spark)
     return plan_ledger(LedgerInputs.load(spark, root))
 
 
 def scored_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The ledger without the unscored assessments: the input of every report."""
-    return exclude_assessments(_plan(spark, root).ledger)
+    return exclude_assessments(ledger_plan(spark, root).ledger)
 
 
 def write_ledger_snapshot(
@@ -41,7 +41,7 @@ def write_ledger_snapshot(
     fmt: str = "parquet",
 ) -> int:
     """Build the ledger, order it, and store it with its lineage as the next version."""
-    plan = _plan(spark, root)
+    plan = ledger_plan(spark, root)
     return store.write(order_ledger(plan.ledger), run_id=run_id, fmt=fmt, lineage=lineage_rows(plan))
 
 
@@ -63,15 +63,15 @@ def snapshot_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _row_counts(_plan(spark, root))
+    return _row_counts(ledger_plan(spark, root))
 
 
 def consented_adherence(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).adherence
+    return ledger_plan(spark, root).adherence
 
 
 def archive_records(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).archive
+    return ledger_plan(spark, root).archive
 
 
 def resolve_study_assets(spark: SparkSession, root: str) -> DataFrame:
@@ -80,33 +80,33 @@ def resolve_study_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def presence_sets(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).presence
+    return ledger_plan(spark, root).presence
 
 
 def scan_parquet_fallback(spark: SparkSession, root: str) -> DataFrame:
-    plan = _plan(spark, root)
+    plan = ledger_plan(spark, root)
     return stage_scans.scan_parquet_fallback(plan.resolved_assets, read_table(spark, root, "parquet_records"))
 
 
 def scan_score_files(spark: SparkSession, root: str) -> DataFrame:
-    plan = _plan(spark, root)
+    plan = ledger_plan(spark, root)
     return stage_scans.scan_score_files(plan.resolved_assets, read_table(spark, root, "score_records"))
 
 
 def eligible_participants(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).eligible
+    return ledger_plan(spark, root).eligible
 
 
 def new_opt_outs(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).new_opt_outs
+    return ledger_plan(spark, root).new_opt_outs
 
 
 def opt_out_union(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).opt_outs
+    return ledger_plan(spark, root).opt_outs
 
 
 def participant_high_water(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.participant_high_water(_plan(spark, root).cohort, CONSENT_CUTOFF)
+    return cohort.participant_high_water(ledger_plan(spark, root).cohort, CONSENT_CUTOFF)
 
 
 def latest_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +115,7 @@ def latest_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dropped_uploads(spark: SparkSession, root: str) -> DataFrame:
-    plan = _plan(spark, root)
+    plan = ledger_plan(spark, root)
     return archive.dropped_uploads(
         read_table(spark, root, "archive_uploads"), read_table(spark, root, "participant_versions"), plan.tracked_studies
     )
@@ -147,7 +147,7 @@ def client_info_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def downstream_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Downstream ids without an archive record, and whether any upload carries them."""
-    plan = _plan(spark, root)
+    plan = ledger_plan(spark, root)
     orphans = plan.presence.join(plan.archive.select("record_id"), "record_id", "left_anti")
     uploaded = read_table(spark, root, "archive_uploads", "record_id").distinct().withColumn("in_uploads", F.lit(True))
     return orphans.join(uploaded, "record_id", "left").select(
