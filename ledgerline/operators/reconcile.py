@@ -52,8 +52,8 @@ def reconcile_records(adherence: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def stage_flags(presence: DataFrame) -> DataFrame:
-    """One row per record id with a 0/1 flag per downstream stage."""
-    return presence.groupBy("record_id").agg(
+    """One row per record id with a 0/1 flag per downstream stage; null ids never count."""
+    return presence.where(F.col("record_id").isNotNull()).groupBy("record_id").agg(
         *[F.max((F.col("stage") == s).cast("int")).alias(s) for s in DOWNSTREAM_STAGES]
     )
 

@@ -25,8 +25,12 @@ def available() -> list[str]:
     return sorted(p.stem for p in _ROOT.glob("*/*.sql") if p.stem != "ledger_ctes")
 
 
+def with_ledger(body: str) -> str:
+    """``body`` (which may read the ledger's common table expressions) as one statement."""
+    ctes = _LEDGER_CTES.read_text().strip()
+    return f"WITH {ctes}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n) AS q"
+
+
 def statement(name: str) -> str:
     """A self-contained DuckDB statement computing query ``name``."""
-    body = _locate(name).read_text().strip().rstrip(";")
-    ctes = _LEDGER_CTES.read_text().strip()
-    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS q"
+    return with_ledger(_locate(name).read_text())

@@ -27,8 +27,10 @@ from ledgerline.schema import LEDGER_SCHEMA, UNSCORED_ASSESSMENTS
 
 LEGACY_NAMES = {"event_timestamp_x": "event_timestamp"}  # older snapshots' column names
 _CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Nulls are written as \N so that empty text survives a CSV round trip as empty text.
 _CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\\N",
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
