@@ -43,7 +43,7 @@ def _last_wins(entries: Column) -> Column:
     return F.reverse(F.filter(rev, lambda e, i: F.array_position(keys, e["key"]) == i + 1))
 
 
-def client_info_entries(col: Column | str) -> Column:
+def client_info_entries(col: Column | str, nesting_levels: int = _NESTING_LEVELS) -> Column:
     """``array<struct<key, value>>`` of a client-info text; null when it is neither shape.
 
     JSON numbers and booleans become their text, nested objects are flattened to
@@ -53,7 +53,7 @@ def client_info_entries(col: Column | str) -> Column:
     col = F.col(col) if isinstance(col, str) else col
     parsed = F.from_json(col, _JSON_MAP)
     json_entries = F.when(F.ltrim(col).startswith("{") & parsed.isNotNull(), F.map_entries(parsed))
-    for _ in range(_NESTING_LEVELS):
+    for _ in range(nesting_levels):
         json_entries = _expand_nested(json_entries)
 
     inner = F.regexp_extract(col, _LEGACY, 1)

@@ -9,13 +9,14 @@ Two full outer joins build the ledger:
    downstream become rows of their own.
 
 Rows whose join key is null can never match, and a full outer join would send all
-of them to the single task that owns the null hash. They are routed around each
-join and unioned back.
+of them to the single task that owns the null hash. Their key is replaced by a
+side-tagged hash of the row, which matches nothing on the other side and spreads
+those rows over all partitions, so each join runs once over its whole input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.client_info import client_info_entries, entry_value
@@ -37,18 +38,21 @@ def _merge_shared(df: DataFrame) -> DataFrame:
     return df.select(*rest, *merged)
 
 
+def _salted_key(key: str, side: str, columns: list[str]) -> Column:
+    """``key``, or where it is null, a value unique to the row that no other side can hold."""
+    row_hash = F.xxhash64(*[F.col(c) for c in columns]).cast("string")
+    return F.coalesce(F.col(key), F.concat(F.lit("\u0000" + side), row_hash))
+
+
 def reconcile_records(adherence: DataFrame, archive: DataFrame) -> DataFrame:
     """Full outer join of consented adherence rows and archive records."""
     a = _prefixed(adherence, "a_")
     e = _prefixed(archive, "e_")
-    a_keyed, a_loose = a.where(F.col("a_instance_guid").isNotNull()), a.where(F.col("a_instance_guid").isNull())
-    e_keyed, e_loose = e.where(F.col("e_instance_guid").isNotNull()), e.where(F.col("e_instance_guid").isNull())
-    cond = (F.col("a_instance_guid") == F.col("e_instance_guid")) & F.col("a_external_id").eqNullSafe(
-        F.col("e_external_id")
-    )
-    joined = a_keyed.join(e_keyed, cond, "full_outer")
-    stacked = joined.unionByName(a_loose, allowMissingColumns=True).unionByName(e_loose, allowMissingColumns=True)
-    return _merge_shared(stacked)
+    a = a.withColumn("__a_key", _salted_key("a_instance_guid", "a", a.columns))
+    e = e.withColumn("__e_key", _salted_key("e_instance_guid", "e", e.columns))
+    cond = (F.col("__a_key") == F.col("__e_key")) & F.col("a_external_id").eqNullSafe(F.col("e_external_id"))
+    joined = a.join(e, cond, "full_outer").drop("__a_key", "__e_key")
+    return _merge_shared(joined)
 
 
 def stage_flags(presence: DataFrame) -> DataFrame:
@@ -59,16 +63,17 @@ def stage_flags(presence: DataFrame) -> DataFrame:
 
 
 def attach_stage_flags(reconciled: DataFrame, flags: DataFrame) -> DataFrame:
-    """Full outer join on ``record_id``; rows without a record id bypass the join."""
-    keyed = reconciled.where(F.col("record_id").isNotNull())
-    loose = reconciled.where(F.col("record_id").isNull())
-    joined = keyed.join(flags, "record_id", "full_outer")
-    return joined.unionByName(loose, allowMissingColumns=True)
+    """Full outer join on ``record_id``; rows without a record id get a salted key."""
+    keyed = reconciled.withColumn("__key", _salted_key("record_id", "r", reconciled.columns))
+    ids = flags.withColumnRenamed("record_id", "__flag_id")
+    joined = keyed.join(ids, F.col("__key") == F.col("__flag_id"), "full_outer")
+    return joined.withColumn("record_id", F.coalesce("record_id", "__flag_id")).drop("__key", "__flag_id")
 
 
 def ledger_projection(df: DataFrame) -> DataFrame:
     """Final ledger columns: flags never null (except ``was_completed``), client fields parsed."""
-    entries = client_info_entries("client_info")
+    # The ledger reads top-level keys only, so nested objects need not be expanded.
+    entries = client_info_entries("client_info", nesting_levels=0)
     with_fields = df.withColumn("__client", entries)
     cols = []
     for field in LEDGER_SCHEMA.fields:

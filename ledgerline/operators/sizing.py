@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 1_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (one small counting job)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` as is.
 
     Counting runs one small job; use it for dimension tables (the study registry,
     the asset catalog, resolved asset ids), never for fact tables.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df

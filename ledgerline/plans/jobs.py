@@ -229,6 +229,10 @@ def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
 def _at_risk(spark: SparkSession, root: str, start: str | None, end) -> DataFrame:
     ledger = scored_ledger(spark, root)
     if end is None:
+        # The default end needs the whole ledger before the rows can be filtered, so
+        # the ledger is checkpointed once to the shared folder and read twice.
+        shared_dir(spark)
+        ledger = ledger.checkpoint(eager=True)
         end = missingness.latest_start(ledger)
     return missingness.completed_in_range(ledger, start, end)
 
@@ -241,7 +245,9 @@ def missingness_contingency(
 
 
 def _supported(spark, root, stage, start, end) -> DataFrame:
-    return missingness.min_support(missingness.contingency(_at_risk(spark, root, start, end), (stage,)))
+    """Supported contingency rows, checkpointed: the odds and the test both read them."""
+    table = missingness.min_support(missingness.contingency(_at_risk(spark, root, start, end), (stage,)))
+    return table.checkpoint(eager=True)
 
 
 def contingency_min_support(
@@ -280,7 +286,8 @@ def missingness_drivers(
 def missingness_by_stage(spark: SparkSession, root: str) -> DataFrame:
     """The chi-square tests of all three downstream stages from one aggregation."""
     rows = _at_risk(spark, root, missingness.DEFAULT_START, None)
-    return missingness.chi_square(missingness.min_support(missingness.contingency(rows, DOWNSTREAM_STAGES)))
+    supported = missingness.min_support(missingness.contingency(rows, DOWNSTREAM_STAGES)).checkpoint(eager=True)
+    return missingness.chi_square(supported)
 
 
 def stage_loss(spark: SparkSession, root: str, start: str | None = missingness.DEFAULT_START, end=None) -> DataFrame:

@@ -23,25 +23,21 @@ def _locations(resolved_assets: DataFrame, column: str, alias: str) -> DataFrame
     return F.broadcast(found)
 
 
-def study_view_ids(resolved_assets: DataFrame, study_view_records: DataFrame) -> DataFrame:
-    """Distinct record ids in the data views of tracked studies (``record_id``)."""
+def _view_rows(resolved_assets: DataFrame, study_view_records: DataFrame) -> DataFrame:
     views = _locations(resolved_assets, "view_id", "view_id").select("view_id").distinct()
     return (
         study_view_records.join(views, "view_id", "left_semi")
         .select("record_id")
         .where(F.col("record_id").isNotNull())
-        .distinct()
     )
 
 
-def scan_parquet_fallback(resolved_assets: DataFrame, parquet_records: DataFrame) -> DataFrame:
-    """Record ids per study Parquet folder, current layout first, else the older one.
+def study_view_ids(resolved_assets: DataFrame, study_view_records: DataFrame) -> DataFrame:
+    """Distinct record ids in the data views of tracked studies (``record_id``)."""
+    return _view_rows(resolved_assets, study_view_records).distinct()
 
-    A folder that holds any row of the current layout uses only those rows; otherwise
-    its older-layout rows count. The per-folder choice is a small aggregate joined
-    back, so a large folder is never gathered into one task.
-    Columns: ``study_id, record_id, dataset``.
-    """
+
+def _parquet_rows(resolved_assets: DataFrame, parquet_records: DataFrame) -> DataFrame:
     folders = _locations(resolved_assets, "parquet_folder_id", "folder_id")
     rows = parquet_records.join(folders, "folder_id", "inner")
     layout = rows.groupBy("folder_id").agg(
@@ -50,25 +46,57 @@ def scan_parquet_fallback(resolved_assets: DataFrame, parquet_records: DataFrame
         .alias("chosen")
     )
     chosen = rows.join(F.broadcast(layout), "folder_id", "inner").where(F.col("dataset") == F.col("chosen"))
-    return (
-        chosen.where(F.col("recordid").isNotNull())
-        .select("study_id", F.col("recordid").alias("record_id"), "dataset")
-        .distinct()
+    return chosen.where(F.col("recordid").isNotNull()).select(
+        "study_id", F.col("recordid").alias("record_id"), "dataset"
     )
 
 
+def scan_parquet_fallback(resolved_assets: DataFrame, parquet_records: DataFrame) -> DataFrame:
+    """Record ids per study Parquet folder, current layout first, else the older one.
+
+    A folder that holds any row of the current layout uses only those rows; otherwise
+    its older-layout rows count. The per-folder choice is a small aggregate joined
+    back, so a large folder is never gathered into one task.
+    Columns: ``study_id, record_id, dataset``.
+    """
+    return _parquet_rows(resolved_assets, parquet_records).distinct()
+
+
+def _score_rows(resolved_assets: DataFrame, score_records: DataFrame) -> DataFrame:
+    files = _locations(resolved_assets, "score_file_id", "file_id")
+    return score_records.join(files, "file_id", "inner").where(F.col("recordid").isNotNull())
+
+
 def scan_score_files(resolved_assets: DataFrame, score_records: DataFrame) -> DataFrame:
     """Record ids per study's own score file, with the file's row count per record.
 
     Columns: ``study_id, record_id, n_rows``.
     """
-    files = _locations(resolved_assets, "score_file_id", "file_id")
-    rows = score_records.join(files, "file_id", "inner").where(F.col("recordid").isNotNull())
+    rows = _score_rows(resolved_assets, score_records)
     return rows.groupBy("study_id", F.col("recordid").alias("record_id")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
 
 
+def stage_sightings(
+    resolved_assets: DataFrame,
+    study_view_records: DataFrame,
+    parquet_records: DataFrame,
+    score_records: DataFrame,
+) -> DataFrame:
+    """Every ``(stage, record_id)`` sighting, repeats included.
+
+    Consumers that aggregate by record id (the ledger's stage flags) read this
+    directly, which spares one de-duplicating shuffle per stage.
+    """
+    views = _view_rows(resolved_assets, study_view_records).select(F.lit("in_study").alias("stage"), "record_id")
+    parquet = _parquet_rows(resolved_assets, parquet_records).select(F.lit("in_parquet").alias("stage"), "record_id")
+    scores = _score_rows(resolved_assets, score_records).select(
+        F.lit("in_scores").alias("stage"), F.col("recordid").alias("record_id")
+    )
+    return views.unionByName(parquet).unionByName(scores)
+
+
 def presence_sets(
     resolved_assets: DataFrame,
     study_view_records: DataFrame,
@@ -76,9 +104,4 @@ def presence_sets(
     score_records: DataFrame,
 ) -> DataFrame:
     """Distinct ``(stage, record_id)`` pairs for the study, Parquet and score stages."""
-    views = study_view_ids(resolved_assets, study_view_records).select(F.lit("in_study").alias("stage"), "record_id")
-    parquet = scan_parquet_fallback(resolved_assets, parquet_records).select(
-        F.lit("in_parquet").alias("stage"), "record_id"
-    )
-    scores = scan_score_files(resolved_assets, score_records).select(F.lit("in_scores").alias("stage"), "record_id")
-    return views.unionByName(parquet.distinct()).unionByName(scores.distinct())
+    return stage_sightings(resolved_assets, study_view_records, parquet_records, score_records).distinct()
