@@ -294,6 +294,13 @@ def stage_loss(spark: SparkSession, root: str, start: str | None = missingness.D
     return missingness.stage_loss(_at_risk(spark, root, start, end))
 
 
+def stage_loss_by_study(
+    spark: SparkSession, root: str, start: str | None = missingness.DEFAULT_START, end=None
+) -> DataFrame:
+    """``stage_loss`` per study: where in the pipeline each study loses its records."""
+    return missingness.stage_loss(_at_risk(spark, root, start, end).where(F.col("study_id").isNotNull()), by=("study_id",))
+
+
 # -- delays ------------------------------------------------------------------------
 
 
