@@ -28,13 +28,19 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private one is created if none is set."""
+    """The cluster's shared checkpoint folder.
+
+    On a local master without one (development, tests) a private folder is set; on a
+    cluster a missing setting is an error, since no machine-local folder is shared.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     private = tempfile.mkdtemp(prefix="ledgerline-")
     spark.sparkContext.setCheckpointDir(private)
     return private
