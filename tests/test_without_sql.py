@@ -96,3 +96,24 @@ def test_client_info_fields_match_a_python_parser(spark):
     want = {(t, k): v for t in texts if t is not None for k, v in _brute_force_pairs(t).items()}
     got = {(r["client_info"], r["key"]): r["value"] for r in jobs.client_info_fields(spark, _root()).collect()}
     assert got == want
+
+
+def test_overview_counts_equal_tables_built_directly(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import funnel, latency
+
+    ledger = jobs.scored_ledger(spark, _root())
+    filled = ledger.withColumn("started_on", F.coalesce("started_on", "uploaded_on"))
+    delays = latency.record_delays(filled)
+    direct = {
+        "presence_matrix": filled.count(),
+        "presence_patterns": filled.select(*funnel.FUNNEL_STAGES).distinct().count(),
+        "weekly_stage_rates": funnel.weekly_stage_rates(filled).count(),
+        "stage_rates_by_dimension": funnel.stage_rates_by_dimension(filled).count(),
+        "delay_medians": 4,
+        "delay_density": latency.delay_density(delays).count(),
+        "weekly_delay_medians": latency.weekly_delay_medians(delays).count(),
+    }
+    got = {r["report"]: r["n_rows"] for r in jobs.adherence_overview(spark, _root()).collect()}
+    assert got == direct
