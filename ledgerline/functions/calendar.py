@@ -23,3 +23,13 @@ def dense_months(monthly: DataFrame, key: str = "month_end") -> DataFrame:
     starts = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("start"))
     calendar = starts.select(F.last_day("start").alias(key))
     return F.broadcast(calendar).join(monthly, key, "left")
+
+
+def latest_period(table: DataFrame, key: str, days_back: int = 0) -> DataFrame:
+    """Rows of ``table`` whose ``key`` date is ``days_back`` days before its latest one.
+
+    The latest date is one aggregated row, broadcast into an equi-join, so no rows are
+    gathered into a single partition to find it.
+    """
+    target = table.agg(F.date_sub(F.max(key), days_back).alias("__target"))
+    return table.join(F.broadcast(target), F.col(key) == F.col("__target"), "inner").drop("__target")

@@ -48,7 +48,8 @@ def client_info_entries(col: Column | str, nesting_levels: int = _NESTING_LEVELS
 
     JSON numbers and booleans become their text, nested objects are flattened to
     dotted keys, the ``type`` key is dropped, and a JSON null or the text ``null``
-    becomes a null value. A repeated key keeps its last value.
+    becomes a null value. A repeated key keeps its last value. ``nesting_levels=0``
+    keeps nested objects as JSON text, which is all a reader of top-level keys needs.
     """
     col = F.col(col) if isinstance(col, str) else col
     parsed = F.from_json(col, _JSON_MAP)

@@ -11,10 +11,10 @@ count at later stages when their data arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import dense_weeks
+from ledgerline.functions.calendar import dense_weeks, latest_period
 from ledgerline.functions.ordering import number_within_groups
 from ledgerline.functions.stats import percent
 from ledgerline.functions.times import week_end
@@ -73,12 +73,7 @@ def funnel_weekly(ledger: DataFrame) -> DataFrame:
 
 
 def _week_offset(weekly: DataFrame, weeks_back: int) -> DataFrame:
-    # The weekly table has one row per calendar week and stage, so a global window
-    # over it stays small whatever the ledger size.
-    latest = F.max("week_end").over(Window.partitionBy())
-    marked = weekly.withColumn("__latest", latest)
-    chosen = marked.where(F.col("week_end") == F.date_sub(F.col("__latest"), 7 * weeks_back))
-    return chosen.select("stage", "week_end", "n", "pct")
+    return latest_period(weekly, "week_end", 7 * weeks_back).select("stage", "week_end", "n", "pct")
 
 
 def funnel_current_week(weekly: DataFrame) -> DataFrame:
