@@ -28,3 +28,23 @@ def test_scans_read_only_used_columns(spark):
 def test_parquet_stage_filter_is_pushed_to_the_scan(spark):
     text = _plan_text(jobs.funnel_all_time(spark, _root()))
     assert "PushedFilters" in text
+
+
+def test_parquet_id_scan_reads_only_its_columns(spark):
+    text = _plan_text(jobs.scan_parquet_fallback(spark, _root()))
+    scans = [line for line in text.splitlines() if "parquet_records" in line and "ReadSchema" in line]
+    assert scans and all("file_path" not in line for line in scans)
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    from support import spark_rows
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = spark_rows(jobs.completion_ledger(spark, _root()))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = spark_rows(jobs.completion_ledger(spark, _root()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
