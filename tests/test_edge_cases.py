@@ -284,3 +284,17 @@ def test_delay_density_matches_direct_sum(spark):
         want = sum(math.exp(-(((x - v) / h) ** 2) / 2) for v in values) / (n * h * math.sqrt(2 * math.pi))
         assert r["density"] == pytest.approx(want, rel=1e-9)
     assert len(dens) == 200
+
+
+def test_snapshot_diff_reports_only_changed_flags(spark):
+    from ledgerline.operators.history import snapshot_diff
+
+    base = {"in_archive": 1, "in_study": 0, "in_parquet": 0, "in_scores": 0}
+    before = _flags_ledger(spark, [dict(base, record_id="r1", was_completed=1), dict(base, record_id="r2")])
+    after = _flags_ledger(
+        spark,
+        [dict(base, record_id="r1", was_completed=1, in_study=1), dict(base, record_id="r2"), dict(base, record_id="r3")],
+    )
+    got = {(r["record_id"], r["stage"]): (r["before"], r["after"]) for r in snapshot_diff(before, after).collect()}
+    assert got == {("r1", "in_study"): (0, 1), ("r3", "in_archive"): (None, 1), ("r3", "in_study"): (None, 0),
+                   ("r3", "in_parquet"): (None, 0), ("r3", "in_scores"): (None, 0)}
