@@ -39,10 +39,16 @@ def write_ledger_snapshot(
     store: SnapshotStore,
     run_id: str | None = None,
     fmt: str = "parquet",
+    audit: bool = True,
 ) -> int:
-    """Build the ledger, order it, and store it with its lineage as the next version."""
+    """Build the ledger, order it, and store it with its lineage as the next version.
+
+    With ``audit`` the row counts of the build steps are stored beside it; they come
+    from a separate counting job over the same plan.
+    """
     plan = ledger_plan(spark, root)
-    return store.write(order_ledger(plan.ledger), run_id=run_id, fmt=fmt, lineage=lineage_rows(plan))
+    counts = _row_counts(plan) if audit else None
+    return store.write(order_ledger(plan.ledger), run_id=run_id, fmt=fmt, lineage=lineage_rows(plan), counts=counts)
 
 
 # -- the ledger and its build steps ------------------------------------------------

@@ -4,6 +4,7 @@ Layout under a store root (any Hadoop-compatible file system)::
 
     <root>/data/v<N>-<attempt>/table/     rows of version N (Parquet or CSV)
     <root>/data/v<N>-<attempt>/lineage/   inputs that produced it
+    <root>/data/v<N>-<attempt>/counts/    row counts of the build steps (optional)
     <root>/_versions/<N>.json             commit record naming the attempt
 
 A version exists only once its commit record is in place. The record is written
@@ -94,7 +95,14 @@ class SnapshotStore:
             raise RuntimeError(f"version {version} of {self.root} is already committed")
 
     # -- writing ----------------------------------------------------------------
-    def stage(self, df: DataFrame, version: int, fmt: str = "parquet", lineage: DataFrame | None = None) -> dict:
+    def stage(
+        self,
+        df: DataFrame,
+        version: int,
+        fmt: str = "parquet",
+        lineage: DataFrame | None = None,
+        counts: DataFrame | None = None,
+    ) -> dict:
         """Write the rows (and lineage) of ``version`` into a fresh attempt folder.
 
         Nothing becomes visible until ``commit``; the returned record describes the attempt.
@@ -121,6 +129,9 @@ class SnapshotStore:
         if lineage is not None:
             lineage.write.mode("errorifexists").parquet(f"{self.root}/{attempt}/lineage")
             record["lineage"] = True
+        if counts is not None:
+            counts.write.mode("errorifexists").parquet(f"{self.root}/{attempt}/counts")
+            record["counts"] = True
         return record
 
     def commit(self, record: dict, run_id: str | None = None) -> int:
@@ -136,6 +147,7 @@ class SnapshotStore:
         fmt: str = "parquet",
         lineage: DataFrame | None = None,
         version: int | None = None,
+        counts: DataFrame | None = None,
     ) -> int:
         """Store ``df`` as the next version (or ``version``, which must be newer) and return it.
 
@@ -150,7 +162,7 @@ class SnapshotStore:
             version = latest + 1
         elif version <= latest:
             raise ValueError(f"version {version} is not newer than {latest}")
-        return self.commit(self.stage(df, version, fmt, lineage), run_id)
+        return self.commit(self.stage(df, version, fmt, lineage, counts), run_id)
 
     # -- reading ----------------------------------------------------------------
     def _resolve(self, version: int | None) -> dict:
@@ -174,6 +186,12 @@ class SnapshotStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def read_counts(self, version: int | None = None) -> DataFrame:
+        rec = self._resolve(version)
+        if not rec.get("counts"):
+            raise FileNotFoundError(f"version {rec['version']} has no row counts")
+        return self.spark.read.parquet(f"{self.root}/{rec['attempt']}/counts")
+
     def read_lineage(self, version: int | None = None) -> DataFrame:
         rec = self._resolve(version)
         if not rec.get("lineage"):

@@ -69,3 +69,15 @@ def test_history_stacks_versions_by_name(spark, scratch):
     history = read_ledger_history(store, floor=7)
     counts = {r["version"]: r["count"] for r in history.groupBy("version").count().collect()}
     assert counts == {7: 2, 8: 2}
+
+
+def test_ledger_snapshot_stores_lineage_and_step_counts(spark, scratch):
+    from ledgerline.plans import jobs
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    store = SnapshotStore(spark, os.path.join(scratch, "store"))
+    version = jobs.write_ledger_snapshot(spark, root, store, run_id="r")
+    counts = {r["step"]: r["n"] for r in store.read_counts(version).collect()}
+    assert counts["ledger"] == read_ledger_snapshot(store, version, excluded=()).count()
+    assert len(counts) == 9
+    assert store.read_lineage(version).count() > 8
