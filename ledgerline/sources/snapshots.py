@@ -40,6 +40,12 @@ _CSV_OPTIONS = {
 
 
 class SnapshotStore:
+    """Numbered versions of one table under ``root``, committed through a small log.
+
+    Listing and commit records go through the Hadoop file system Spark is configured
+    with, so the store works on any shared file system the cluster can write.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
