@@ -3,18 +3,24 @@
 Uploads describe the app and device in one of two shapes: a JSON object
 (``{"appVersion": 27, "osName": "iPhone OS", "type": "ClientInfo", ...}``, sometimes
 with nested objects) or the older bracket text
-(``ClientInfo [appVersion=27, osName=iPhone OS]``). Both become the same array of
-``(key, value)`` entries, entirely with Spark's JSON and higher-order functions.
+(``ClientInfo [appVersion=27, osName=iPhone OS]``). ``client_info_pairs`` lists all keys,
+however deeply objects nest; it parses by type, which Spark's JSON functions lose when the
+keys are not known, in a small helper over the distinct texts. ``client_info_entries`` reads
+top-level keys with built-in functions only, for use inside larger plans.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _JSON_MAP = "map<string,string>"
 _LEGACY = r"^ClientInfo \[(.*)\]$"
-_NESTING_LEVELS = 4  # nested objects deeper than this stay as JSON text
 DROPPED_KEYS = ("type",)
 
 
@@ -22,20 +28,6 @@ def _entry(key: Column, value: Column) -> Column:
     return F.struct(key.alias("key"), value.alias("value"))
 
 
-def _expand_nested(entries: Column) -> Column:
-    """Replace each entry holding a JSON object by its children, with dotted keys."""
-
-    def expand(e: Column) -> Column:
-        child = F.from_json(e["value"], _JSON_MAP)
-        is_object = e["value"].startswith("{") & child.isNotNull()
-        children = F.transform(
-            F.map_entries(child), lambda c: _entry(F.concat(e["key"], F.lit("."), c["key"]), c["value"])
-        )
-        return F.when(is_object, children).otherwise(F.array(e))
-
-    return F.flatten(F.transform(entries, expand))
-
-
 def _last_wins(entries: Column) -> Column:
     """Keep the last entry of each key, in first-seen order of the survivors."""
     rev = F.reverse(entries)
@@ -43,19 +35,16 @@ def _last_wins(entries: Column) -> Column:
     return F.reverse(F.filter(rev, lambda e, i: F.array_position(keys, e["key"]) == i + 1))
 
 
-def client_info_entries(col: Column | str, nesting_levels: int = _NESTING_LEVELS) -> Column:
+def client_info_entries(col: Column | str) -> Column:
     """``array<struct<key, value>>`` of a client-info text; null when it is neither shape.
 
-    JSON numbers and booleans become their text, nested objects are flattened to
-    dotted keys, the ``type`` key is dropped, and a JSON null or the text ``null``
-    becomes a null value. A repeated key keeps its last value. ``nesting_levels=0``
-    keeps nested objects as JSON text, which is all a reader of top-level keys needs.
+    JSON numbers and booleans become their text, nested objects stay JSON text, the
+    ``type`` key is dropped, and a JSON null or the text ``null`` becomes a null value.
+    A repeated key keeps its last value.
     """
     col = F.col(col) if isinstance(col, str) else col
     parsed = F.from_json(col, _JSON_MAP)
     json_entries = F.when(F.ltrim(col).startswith("{") & parsed.isNotNull(), F.map_entries(parsed))
-    for _ in range(nesting_levels):
-        json_entries = _expand_nested(json_entries)
 
     inner = F.regexp_extract(col, _LEGACY, 1)
     parts = F.filter(F.split(inner, ", "), lambda p: F.instr(p, "=") > 0)
@@ -76,3 +65,45 @@ def client_info_entries(col: Column | str, nesting_levels: int = _NESTING_LEVELS
 def entry_value(entries: Column, key: str) -> Column:
     """Value of ``key`` in an entries array, null when absent."""
     return F.get(F.filter(entries, lambda e: e["key"] == F.lit(key)), 0)["value"]
+
+
+def _flattened(pairs: list, prefix: str = "") -> Iterator[tuple[str, str]]:
+    """The leaves of a parsed object, whose nested objects are ``_Object`` lists of pairs."""
+    todo = [(prefix + key, value) for key, value in reversed(pairs)]
+    while todo:
+        key, value = todo.pop()
+        if isinstance(value, _Object):
+            todo += [(f"{key}.{inner}", v) for inner, v in reversed(value)]
+        elif isinstance(value, bool):
+            yield key, str(value).lower()
+        elif isinstance(value, list):
+            yield key, json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+        else:
+            yield key, value
+
+
+class _Object(list):
+    """A JSON object as its pairs, repeated keys included."""
+
+
+def parse_client_info(text: str) -> dict[str, str | None]:
+    """All keys of one text; none if it is neither form as a whole."""
+    legacy = re.fullmatch(_LEGACY, text)
+    try:
+        parsed = json.loads(text, object_pairs_hook=_Object, parse_int=str, parse_float=str, parse_constant=str)
+        found = dict(_flattened(parsed)) if isinstance(parsed, _Object) else {}
+    except (ValueError, RecursionError):
+        parts = legacy.group(1).split(", ") if legacy else []
+        found = dict(part.split("=", 1) for part in parts if "=" in part)
+    return {key: None if value == "null" else value for key, value in found.items() if key not in DROPPED_KEYS}
+
+
+def client_info_pairs(texts: DataFrame) -> DataFrame:
+    """``(client_info, key, value)`` for every key of the texts in the ``client_info`` column."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = [(text, *pair) for text in frame["client_info"] for pair in parse_client_info(text).items()]
+            if rows:
+                yield pd.DataFrame(rows, columns=["client_info", "key", "value"])
+
+    return texts.select("client_info").mapInPandas(run, "client_info string, key string, value string")

@@ -18,7 +18,6 @@ from ledgerline.functions.calendar import dense_weeks, latest_period
 from ledgerline.functions.ordering import number_within_groups
 from ledgerline.functions.stats import percent
 from ledgerline.functions.times import week_end
-from ledgerline.operators.sizing import broadcast_if_small
 from ledgerline.schema import FUNNEL_STAGES, STAGE_FLAGS
 
 RATE_DIMENSIONS = ("assessment_id", "study_id", "os_name")
@@ -149,7 +148,7 @@ def last_scored_by_study(ledger: DataFrame, study_registry: DataFrame) -> DataFr
     """Latest finish time among each registry study's scored records."""
     scored = ledger.where((F.col("in_scores") == 1) & F.col("study_id").isNotNull())
     latest = scored.groupBy("study_id").agg(F.max("finished_on").alias("last_finished_on"))
-    names = broadcast_if_small(study_registry.select("study_id", "name"))
+    names = study_registry.select("study_id", "name")
     return latest.join(names, "study_id", "inner").select("study_id", "name", "last_finished_on")
 
 
@@ -181,15 +180,18 @@ def presence_matrix(ledger: DataFrame, study: str | None = None) -> DataFrame:
     )
 
 
-def participant_session_matrix(ledger: DataFrame, stage: str = "in_study") -> DataFrame:
+def participant_session_matrix(ledger: DataFrame, stage: str = "in_study", study: str | None = None) -> DataFrame:
     """Per study, the sum of ``stage`` per participant and session, 0 for unseen pairs.
 
+    ``study`` limits the grid to one study.
+
     The dense grid pairs every participant of a study with every session of that
     study. Sessions per study come from the schedule and are few, so adaptive
     execution broadcasts the measured (study, session) list and each participant
     row fans out to its own study's sessions. If that list were large, the join on
     study falls back to a shuffle whose hot partitions the skew-join handling splits.
     """
+    ledger = ledger if study is None else ledger.where(F.col("study_id") == study)
     rows = ledger.where(F.col("external_id").isNotNull() & F.col("session_guid").isNotNull())
     sums = rows.groupBy("study_id", "external_id", "session_guid").agg(F.sum(stage).alias("__n"))
     participants = sums.select("study_id", "external_id").distinct()

@@ -60,12 +60,13 @@ def completion_report(store: SnapshotStore, study_registry: DataFrame, out_root:
     """Write every dashboard table for the latest snapshot under ``out_root``.
 
     Returns ``report, n_rows``. The latest snapshot is read once and cached while the
-    tables are written; the trend table reads the stored history from ``floor`` on.
+    tables are written; the trend table reads the stored history from ``floor`` on, or
+    the latest version alone while the store has none as high.
     """
     spark = store.spark
     ledger = read_ledger_snapshot(store).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        history = read_ledger_history(store, floor)
+        history = read_ledger_history(store, min(floor, store.latest_version()))
         tables = dashboard_tables(ledger, study_registry, history)
         counts = [(name, _write_counted(df, f"{out_root.rstrip('/')}/{name}")) for name, df in tables.items()]
     finally:

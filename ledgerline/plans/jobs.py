@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.client_info import client_info_entries
+from ledgerline.functions.client_info import client_info_pairs
 from ledgerline.functions.membership import membership_parts
 from ledgerline.operators import archive, cohort, funnel, latency, missingness, usage
 from ledgerline.operators.reconcile import order_ledger
@@ -148,7 +148,7 @@ def client_info_fields(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     texts = read_table(spark, root, "archive_uploads", "client_info")
     distinct = texts.where(F.col("client_info").isNotNull()).distinct()
-    return distinct.select("client_info", F.inline(client_info_entries("client_info")))
+    return client_info_pairs(distinct)
 
 
 def downstream_orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -221,8 +221,8 @@ def presence_matrix(spark: SparkSession, root: str, study: str | None = None) ->
     return funnel.presence_matrix(scored_ledger(spark, root), study)
 
 
-def participant_session_matrix(spark: SparkSession, root: str, stage: str = "in_study") -> DataFrame:
-    return funnel.participant_session_matrix(scored_ledger(spark, root), stage)
+def participant_session_matrix(spark: SparkSession, root: str, stage: str = "in_study", study: str | None = None) -> DataFrame:
+    return funnel.participant_session_matrix(scored_ledger(spark, root), stage, study)
 
 
 def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import archive, cohort, reconcile
-from ledgerline.operators.sizing import is_small
 from ledgerline.schema import CONSENT_CUTOFF, UNSCORED_ASSESSMENTS
 from ledgerline.sources import assets, stage_scans
 from ledgerline.sources.tables import LedgerInputs
@@ -36,11 +35,7 @@ class LedgerPlan:
 
 def plan_ledger(inputs: LedgerInputs, consent_cutoff: str | None = CONSENT_CUTOFF) -> LedgerPlan:
     """Plan the completion ledger and its intermediate steps over ``inputs``."""
-    # The registry bounds both the tracked-study list and the resolved assets (one row
-    # per study), so a single size check covers both broadcasts.
-    registry_is_small = is_small(inputs.study_registry)
     tracked = cohort.tracked_study_ids(inputs.study_registry)
-    tracked = F.broadcast(tracked) if registry_is_small else tracked
     members = cohort.study_cohort(inputs.participants, tracked)
     new = cohort.new_opt_outs(members, inputs.participant_details, consent_cutoff)
     opt_outs = cohort.opt_out_union(inputs.known_opt_outs, new)
@@ -48,7 +43,6 @@ def plan_ledger(inputs: LedgerInputs, consent_cutoff: str | None = CONSENT_CUTOF
     adherence = cohort.consented_adherence(inputs.adherence_records, eligible)
     archived = archive.archive_records(inputs.archive_uploads, inputs.participant_versions, tracked)
     resolved = assets.resolve_study_assets(inputs.study_registry, inputs.study_assets)
-    resolved = F.broadcast(resolved) if registry_is_small else resolved
     sightings = stage_scans.stage_sightings(
         resolved, inputs.study_view_records, inputs.parquet_records, inputs.score_records
     )

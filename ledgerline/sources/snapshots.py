@@ -35,6 +35,8 @@ _CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": _CSV_TIME_FORMAT,
 }
 

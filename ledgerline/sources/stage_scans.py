@@ -3,9 +3,8 @@
 The per-study stores are landed as three tables: files in each study's data view,
 record ids in each study's Parquet folder (in a current or an older dataset layout),
 and rows of the score files. Only locations resolved for a tracked study count.
-The resolved location lists hold at most one id per registry study (the registry
-is size-checked when the build is planned), so they are broadcast and the large
-record tables are never shuffled for these filters.
+The resolved location lists hold at most one id per registry study, so Spark
+broadcasts them by their measured size and leaves the large record tables in place.
 """
 
 from __future__ import annotations
@@ -19,8 +18,7 @@ LEGACY_LAYOUT = "dataset_metadata"
 
 
 def _locations(resolved_assets: DataFrame, column: str, alias: str) -> DataFrame:
-    found = resolved_assets.select("study_id", F.col(column).alias(alias)).where(F.col(alias).isNotNull())
-    return F.broadcast(found)
+    return resolved_assets.select("study_id", F.col(column).alias(alias)).where(F.col(alias).isNotNull())
 
 
 def _view_rows(resolved_assets: DataFrame, study_view_records: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def _parquet_rows(resolved_assets: DataFrame, parquet_records: DataFrame) -> Dat
         .otherwise(F.lit(LEGACY_LAYOUT))
         .alias("chosen")
     )
-    chosen = rows.join(F.broadcast(layout), "folder_id", "inner").where(F.col("dataset") == F.col("chosen"))
+    chosen = rows.join(layout, "folder_id", "inner").where(F.col("dataset") == F.col("chosen"))
     return chosen.where(F.col("recordid").isNotNull()).select(
         "study_id", F.col("recordid").alias("record_id"), "dataset"
     )

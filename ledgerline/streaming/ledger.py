@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans.refresh import GROWING, LedgerState, merge_batch
 from ledgerline.sources.tables import LedgerInputs
+from ledgerline.streaming.sinks import batch_run_id
 from ledgerline.streaming.tagged import split_batch, tagged_stream
 
 
@@ -33,7 +34,7 @@ def start_completion_ledger(
         try:
             rows = split_batch(cached, list(GROWING))
             if rows:
-                merge_batch(state, static, rows, f"{query_name}-{batch_id}")
+                merge_batch(state, static, rows, batch_run_id(spark, query_name, checkpoint, batch_id))
         finally:
             cached.unpersist()
 

@@ -92,7 +92,8 @@ def start_presence_sets(
     def merge(batch: DataFrame, batch_id: int) -> None:
         cached = batch.persist()
         try:
-            merge_presence_batch(state, resolved_assets, split_batch(cached, STAGE_TABLES), f"{query_name}-{batch_id}")
+            run_id = batch_run_id(spark, query_name, checkpoint, batch_id)
+            merge_presence_batch(state, resolved_assets, split_batch(cached, STAGE_TABLES), run_id)
         finally:
             cached.unpersist()
 

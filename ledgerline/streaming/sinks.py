@@ -1,16 +1,18 @@
 """Upserting a stream's micro-batches into a stored table.
 
-Each micro-batch becomes a new version of a snapshot store, written with the batch
-id as its run id. A batch that Spark replays after a stop (its commit to the
+Each micro-batch becomes a new version of a snapshot store, written under a run id
+made of the stream's own id and the batch id. A stream started with a new checkpoint
+has a new id, so its batches never count as ones already stored. A batch that Spark replays after a stop (its commit to the
 checkpoint was lost) therefore either finds its version already stored, or writes
 the same rows again; nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.snapshots import SnapshotStore
 
@@ -21,11 +23,17 @@ def stored_or_empty(store: SnapshotStore, like: DataFrame) -> DataFrame:
     return store.read_stored(schema=like.schema)
 
 
-def upsert_by_key(store: SnapshotStore, keys: list[str], query_id: str) -> Callable[[DataFrame, int], None]:
+def batch_run_id(spark: SparkSession, query_name: str, checkpoint: str, batch_id: int) -> str:
+    """The run id of a micro-batch; a running stream's id stands in its checkpoint folder."""
+    stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    return f"{query_name}-{stream}-{batch_id}"
+
+
+def upsert_by_key(store: SnapshotStore, keys: list[str], query_name: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function replacing stored rows by the batch's rows with equal keys."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"{query_id}-{batch_id}"
+        run_id = batch_run_id(store.spark, query_name, checkpoint, batch_id)
         if store.version_of_run(run_id) is not None:
             return
         current = stored_or_empty(store, batch)

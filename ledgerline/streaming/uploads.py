@@ -51,7 +51,7 @@ def start_latest_uploads(
         latest_uploads_updates(uploads)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_by_key(store, ["record_id"], query_name))
+        .foreachBatch(upsert_by_key(store, ["record_id"], query_name, checkpoint))
         .trigger(availableNow=True)
         .start()
     )

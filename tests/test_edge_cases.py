@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from frames import frame
-from ledgerline.functions.client_info import client_info_entries
+from ledgerline.functions.client_info import client_info_entries, client_info_pairs
 from ledgerline.functions.membership import membership_parts
 from ledgerline.functions.ordering import number_within_groups
 from ledgerline.functions.times import elapsed_seconds, month_end, week_end
@@ -34,24 +34,28 @@ def test_membership_first_pair_and_whole_text(spark):
 
 
 def test_client_info_shapes(spark):
-    texts = [
-        ('{"appVersion": 14, "type": "ClientInfo", "deviceInfo": {"screen": "1x2"}, "osName": null}',),
-        ("ClientInfo [appVersion=14, deviceName=iPhone12,1, osName=null, appVersion=15]",),
-        ("junk",),
-        ('{"appVersion": 2',),
-        ("",),
-    ]
-    df = spark.createDataFrame(texts, "c string")
-    rows = df.select("c", F.inline(client_info_entries("c"))).collect()
-    pairs = {(r["c"][:5], r["key"]): r["value"] for r in rows}
-    assert pairs[('{"app', "appVersion")] == "14"
-    assert pairs[('{"app', "deviceInfo.screen")] == "1x2"
-    assert pairs[('{"app', "osName")] is None
-    assert ('{"app', "type") not in pairs
-    assert pairs[("Clien", "appVersion")] == "15"  # a repeated key keeps its last value
-    assert pairs[("Clien", "deviceName")] == "iPhone12,1"
-    assert pairs[("Clien", "osName")] is None
-    assert {r["c"] for r in rows} == {texts[0][0], texts[1][0]}
+    deep = '{"a": {"b": {"c": {"d": {"e": {"f": {"g": 1.50}}}}}}}'
+    want = {
+        '{"appVersion": 14, "type": "ClientInfo", "deviceInfo": {"screen": "1x2"}, "osName": null}': {
+            "appVersion": "14", "deviceInfo.screen": "1x2", "osName": None
+        },
+        "ClientInfo [appVersion=14, deviceName=iPhone12,1, osName=null, appVersion=15]": {
+            "appVersion": "15", "deviceName": "iPhone12,1", "osName": None
+        },
+        deep: {"a.b.c.d.e.f.g": "1.50"},
+        '{"note": "{\\"x\\": 1}", "on": true, "n": "null"}': {"note": '{"x": 1}', "on": "true", "n": None},
+        '{"appVersion": 27} trailing': {},
+        "junk": {},
+        '{"appVersion": 2': {},
+        "": {},
+    }
+    rows = client_info_pairs(spark.createDataFrame([(t,) for t in want], "client_info string")).collect()
+    found = {t: {} for t in want}
+    for r in rows:
+        found[r["client_info"]][r["key"]] = r["value"]
+    assert found == want
+    top = spark.createDataFrame([(list(want)[0],)], "c string").select(F.inline(client_info_entries("c"))).collect()
+    assert {r["key"]: r["value"] for r in top} == {"appVersion": "14", "deviceInfo": '{"screen":"1x2"}', "osName": None}
 
 
 def test_week_and_month_boundaries(spark):
@@ -251,6 +255,48 @@ def test_numbering_within_groups_matches_a_sort(spark):
         assert times == sorted(times)
 
 
+def test_numbering_keeps_every_row_of_a_large_table(spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        rows = spark.range(3_000_000).select(
+            F.concat(F.lit("s"), F.xxhash64("id") % 8).alias("study_id"), (F.xxhash64("id", F.lit(1)) % 1_000_000).alias("at"), F.lit("x").alias("wide")
+        )
+        numbered = number_within_groups(rows, ["study_id"], [F.asc_nulls_last("at")])
+        counted = numbered.groupBy("study_id").agg(
+            F.count("*").alias("n"), F.min("position").alias("low"), F.max("position").alias("high"), F.count_distinct("position").alias("distinct")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sum(r["n"] for r in counted) == 3_000_000
+    assert all((r["low"], r["high"], r["distinct"]) == (1, r["n"], r["n"]) for r in counted)
+
+
+def test_chi_square_of_billions_of_rows(spark):
+    n = 4_000_000_000
+    (row,) = missingness.chi_square(_table(spark, [("v", "a", n, n), ("v", "b", n, 2 * n), ("v", "c", 1, n)])).collect()
+    assert 0 < row["statistic"] < float("inf") and row["p_value"] == 0
+
+
+def test_version_matrix_of_many_pairs(spark):
+    share = spark.range(12_000).select(
+        F.date_add(F.lit("2024-01-07").cast("date"), (F.col("id") % 2 * 7).cast("int")).alias("week_end"),
+        F.lit("Android").alias("os_name"), F.col("id").cast("string").alias("app_version"), F.lit(0.5).alias("share"),
+    )
+    matrix = usage.app_version_matrix(share)
+    assert (matrix.count(), matrix.where("pct = 50").count()) == (24_000, 12_000)
+    assert usage.app_version_matrix(share.limit(0)).collect() == []
+
+
+def test_approximate_users_of_small_groups_are_within_five_percent(spark):
+    ledger = spark.range(60_000).select(
+        F.lit(1).alias("was_completed"), F.lit("2024-01-01").cast("timestamp").alias("started_on"), F.lit("Android").alias("os_name"),
+        (F.col("id") % 5000).cast("string").alias("app_version"), F.concat(F.lit("h"), "id").alias("health_code"),
+    )
+    users = usage.approx_app_version_users(ledger).agg(F.min("users"), F.max("users")).first()
+    assert tuple(users) == (12, 12)
+
+
 def test_participant_session_grid_fills_zero(spark):
     ledger = _flags_ledger(
         spark,

@@ -22,6 +22,7 @@ def _ledger(spark):
              "event_timestamp": dt.datetime(2023, 5, 1), "languages": '["en","es"]'},
             {"record_id": "r2", "was_completed": None, "in_archive": 0, "in_study": 1, "in_parquet": 1, "in_scores": 1,
              "assessment_id": "", "device_name": None},
+            {"record_id": "r4", "was_completed": 1, "assessment_id": "  padded\t", "device_name": " "},
             {"record_id": "r3", "was_completed": 0, "in_archive": 1, "in_study": 1, "in_parquet": 1, "in_scores": 1,
              "assessment_id": "fnamea"},
         ],
@@ -43,7 +44,7 @@ def test_older_name_is_mapped_and_unscored_rows_removed(spark, scratch):
     back = read_ledger_snapshot(store)
     assert back.columns == list(LEDGER_SCHEMA.fieldNames())
     rows = {r["record_id"]: r for r in back.collect()}
-    assert set(rows) == {"r1", "r2"}
+    assert set(rows) == {"r1", "r2", "r4"}
     assert rows["r1"]["event_timestamp"] == dt.datetime(2023, 5, 1)
 
 
@@ -56,7 +57,7 @@ def test_uncommitted_attempt_is_invisible_and_versions_have_no_gaps(spark, scrat
     assert store.write(ledger, run_id="run-a") == 1
     assert store.write(ledger.where(F.col("record_id") == "r1"), run_id="run-b") == 2
     assert store.versions() == [1, 2]
-    assert read_ledger_snapshot(store, 1, excluded=()).count() == 3
+    assert read_ledger_snapshot(store, 1, excluded=()).count() == 4
     with pytest.raises(ValueError):
         store.write(ledger, version=2)
 
@@ -68,7 +69,7 @@ def test_history_stacks_versions_by_name(spark, scratch):
     store.write(ledger, version=8)
     history = read_ledger_history(store, floor=7)
     counts = {r["version"]: r["count"] for r in history.groupBy("version").count().collect()}
-    assert counts == {7: 2, 8: 2}
+    assert counts == {7: 3, 8: 3}
 
 
 def test_ledger_snapshot_stores_lineage_and_step_counts(spark, scratch):
