@@ -10,9 +10,10 @@ of patterns; the pieces then look up their places in a distributed join.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,30 +21,47 @@ from pyspark.sql import functions as F
 from ledgerline.session import shared_dir
 
 #: Distinct words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Pieces of one length numbered within one task.
 NUMBERED_TOGETHER = 250_000
 _ROWS_A_PIECE = 256
 
 
-class WordEncoder:
-    """Token ids of texts, for tokenizers that treat white-space separated words one by one."""
+class WordEncoder(dict):
+    """Token ids by word, for tokenizers that lower-case text and treat white-space separated words one by one.
+
+    Ids are little-endian unsigned 32-bit numbers. Capitals and a closing comma or full stop make
+    no words of their own: such a tokenizer splits letters from other characters.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+    def __missing__(self, word: str) -> bytes:
+        stem, end = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
+        if end and stem.isalpha():
+            found = self[stem] + self[end]
+        elif not end and word.isascii() and word.isalpha() and not word.islower():
+            found = self[word.lower()]
+        else:
+            found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            self[""] = b""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder a worker process, so that later tasks find the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -55,12 +73,12 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
     repeated ids are packed like any others.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordEncoder(tokenizer_json), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = word_encoder(tokenizer_json), array("I", [end_id]).tobytes()
         for frame in frames:
             for at in range(0, len(frame), _ROWS_A_PIECE):
                 part, rows = frame.iloc[at : at + _ROWS_A_PIECE], []
-                for doc, ids in zip(part["id"], encoder.encode([t or "" for t in part["text"]])):
-                    ids += end
+                for doc, text in zip(part["id"], part["text"]):
+                    ids = encoder.encode(text or "") + end
                     for start in range(0, len(ids), 4 * capacity):
                         piece = ids[start : start + 4 * capacity]
                         rows.append((doc, start // 4, len(piece) // 4, piece, len(ids) // 4))
