@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         repeats = F.least(F.lit(2.0), F.pow(largest / F.greatest("source_size", F.lit(1)), F.lit(EVENING)))
         return sizes.withColumn("weight", F.col("source_size") * repeats)
 
-    mixture = mixing.mix(docs, weigh, total_ratio=None, max_epochs=2.0)
-    return mixing.mixed_documents(docs, mixture).withColumn("n_chars", F.length("text").cast("long"))
+    mixture = mixing.mix(docs, weigh, total_ratio=None, max_epochs=2.0, keep_rows=True)
+    return mixing.mixed_documents(mixture).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

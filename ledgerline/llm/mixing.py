@@ -47,6 +47,7 @@ def mix(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    keep_rows: bool = False,
 ) -> DataFrame:
     """Per row of ``docs``: ``(id, source, size, source_size, target, taken)``.
 
@@ -54,13 +55,15 @@ def mix(
     takes, repeats counted: ``taken // size`` whole repetitions and the first ``taken % size``
     words once more. A source's taken words sum to its target, rounded. ``weigh`` adds ``weight``
     to a table of ``(source, source_size)``. Null is a source like any other. The same rows, seed
-    and weights always give the same mix.
+    and weights always give the same mix. ``keep_rows`` adds the whole row as ``row``.
     """
+    row = [F.struct(*docs.columns).alias("row")] if keep_rows else []
     sized = docs.select(
         F.col(id_column).alias("id"),
         F.col(source_column).alias("source"),
         F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)).alias("order"),
+        *row,
     ).withColumn("bucket", F.pmod("order", F.lit(_BUCKETS)))
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     sizes = buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size"))
@@ -82,6 +85,7 @@ def mix(
         "source_size",
         "target",
         (whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))).cast("long").alias("taken"),
+        *(["row"] if keep_rows else []),
     )
 
 
@@ -93,16 +97,15 @@ def first_words(text: Column, count: Column) -> Column:
     return F.when(F.size(split) <= count, text).otherwise(F.rtrim(F.substring(text, F.lit(1), F.length(text) - F.length(rest)), F.lit(" \t\n\x0b\x0c\r")))
 
 
-def mixed_documents(docs: DataFrame, mixture: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` as often as ``mixture`` takes them, a last partial repetition cut to its words.
+def mixed_documents(mixture: DataFrame, text_column: str = "text") -> DataFrame:
+    """The rows of a mixture made with ``keep_rows``, as often as it takes them.
 
-    Needs ids that are unique and not null; documents without words stay as they are.
+    A last partial repetition is cut to its words. Documents without words stay as they are.
     """
-    taken = mixture.select(id_column, F.col("size").alias("size_"), F.col("taken").alias("taken_"))
-    joined = docs.join(taken, id_column)
-    size = F.greatest("size_", F.lit(1))
-    copies = F.when(F.col("size_") == 0, 1).otherwise(F.ceil(F.col("taken_") / size)).cast("int")
-    repeated = joined.where(copies > 0).withColumn("copy_", F.explode(F.sequence(F.lit(1), copies)))
-    words = F.least(size, F.col("taken_") - (F.col("copy_") - 1) * size)
-    text = F.when((F.col("size_") > 0) & (words < size), first_words(F.col(text_column), words)).otherwise(F.col(text_column))
-    return repeated.withColumn(text_column, text).select(docs.columns)
+    size = F.greatest("size", F.lit(1))
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / size)).cast("int")
+    repeated = mixture.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    words = F.least(size, F.col("taken") - (F.col("copy") - 1) * size)
+    whole = F.col("row").getField(text_column)
+    text = F.when((F.col("size") > 0) & (words < size), first_words(whole, words)).otherwise(whole)
+    return repeated.select(F.col("row").withField(text_column, text).alias("row")).select("row.*")

@@ -44,7 +44,7 @@ def test_taken_words_meet_the_targets_and_rows_match_them(spark):
     docs = documents(spark)
     def weigh(sizes):
         return sizes.withColumn("weight", F.when(F.col("source") == "src1", 5).otherwise(1))
-    mixture = mix(docs, weigh, 1.5, 2.0, seed=4).persist()
+    mixture = mix(docs, weigh, 1.5, 2.0, seed=4, keep_rows=True).persist()
     rows = mixture.collect()
     taken, target = defaultdict(int), {}
     for r in rows:
@@ -52,10 +52,10 @@ def test_taken_words_meet_the_targets_and_rows_match_them(spark):
         taken[r.source] += r.taken
         target[r.source] = r.target
     assert len(rows) == 600 and all(abs(taken[s] - target[s]) <= 1 for s in target)
-    assert sorted(map(str, mix(docs.repartition(5), weigh, 1.5, 2.0, seed=4).collect())) == sorted(map(str, rows))
+    assert sorted(map(str, mix(docs.repartition(5), weigh, 1.5, 2.0, seed=4, keep_rows=True).collect())) == sorted(map(str, rows))
 
     repeated = defaultdict(int)
-    made = mixed_documents(docs, mixture)
+    made = mixed_documents(mixture)
     assert made.columns == docs.columns
     for r in made.collect():
         repeated[r.doc_id] += len(WORD.findall(r.text or ""))
