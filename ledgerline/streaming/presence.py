@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.sources import stage_scans
 from ledgerline.sources.snapshots import SnapshotStore
-from ledgerline.streaming.sinks import stored_or_empty
+from ledgerline.streaming.sinks import batch_run_id, stored_or_empty
 from ledgerline.streaming.tagged import split_batch, tagged_stream
 
 STAGE_TABLES = ["study_view_records", "parquet_records", "score_records"]
