@@ -13,6 +13,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -21,31 +22,42 @@ from pyspark.sql import functions as F
 from ledgerline.session import shared_dir
 
 #: Distinct words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 #: Pieces of one length numbered within one task.
 NUMBERED_TOGETHER = 250_000
 _ROWS_A_PIECE = 256
 
 
 class WordEncoder(dict):
-    """Token ids by word, for tokenizers that lower-case text and treat white-space separated words one by one.
+    """Token ids by word, for byte-level tokenizers that lower-case text and split letters from all else.
 
     Ids are little-endian unsigned 32-bit numbers. Capitals and a closing comma or full stop make
-    no words of their own: such a tokenizer splits letters from other characters.
+    no words of their own. A word of lower-case letters has nothing to normalise or split, so it
+    goes straight to the merges, which takes a quarter of the time.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        # Byte-level vocabularies write most bytes as themselves, and the others, in order, as later characters.
+        alphabet = sorted(map(ord, ByteLevel.alphabet()))
+        self.letters = dict(zip(sorted(set(range(256)) - set(alphabet)), (c for c in alphabet if c > 255)))
 
     def __missing__(self, word: str) -> bytes:
         stem, end = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
         if end and stem.isalpha():
             found = self[stem] + self[end]
-        elif not end and word.isascii() and word.isalpha() and not word.islower():
-            found = self[word.lower()]
+        elif word.isalpha() and "Σ" not in word:  # whose lower case depends on its place
+            plain = normalize("NFC", word).lower()
+            if plain == word:
+                letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+                found = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+            else:
+                found = self[plain]
         else:
             found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = found
