@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.operators import funnel, latency, missingness, usage
+from ledgerline.session import shared_dir
 from ledgerline.sources.snapshots import SnapshotStore, read_ledger_history, read_ledger_snapshot
 
 
@@ -101,6 +102,7 @@ def adherence_overview(ledger: DataFrame) -> DataFrame:
     tables read one stored copy and a lost executor recomputes from that copy rather
     than from the whole build.
     """
+    shared_dir(ledger.sparkSession)
     stored = ledger.checkpoint(eager=True)
     counts = [(name, df.count()) for name, df in overview_tables(stored).items()]
     return ledger.sparkSession.createDataFrame(counts, "report string, n_rows bigint")

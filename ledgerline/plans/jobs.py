@@ -232,11 +232,14 @@ def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
 # -- missing data ---------------------------------------------------------------------
 
 
-def _at_risk(spark: SparkSession, root: str, start: str | None, end) -> DataFrame:
-    ledger = scored_ledger(spark, root)
+def _at_risk(
+    spark: SparkSession, root: str, start: str | None, end, variables: tuple[str, ...] = missingness.CONDITION_VARIABLES
+) -> DataFrame:
+    """Completed rows in the range: the stage flags and ``variables``."""
+    ledger = scored_ledger(spark, root).select("started_on", *DOWNSTREAM_STAGES, *variables)
     if end is None:
         # The default end needs the whole ledger before the rows can be filtered, so
-        # the ledger is checkpointed once to the shared folder and read twice.
+        # these columns are checkpointed once to the shared folder and read twice.
         shared_dir(spark)
         ledger = ledger.checkpoint(eager=True)
         end = missingness.latest_start(ledger)
@@ -252,6 +255,7 @@ def missingness_contingency(
 
 def _supported(spark, root, stage, start, end) -> DataFrame:
     """Supported contingency rows, checkpointed: the odds and the test both read them."""
+    shared_dir(spark)
     table = missingness.min_support(missingness.contingency(_at_risk(spark, root, start, end), (stage,)))
     return table.checkpoint(eager=True)
 
@@ -297,14 +301,15 @@ def missingness_by_stage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_loss(spark: SparkSession, root: str, start: str | None = missingness.DEFAULT_START, end=None) -> DataFrame:
-    return missingness.stage_loss(_at_risk(spark, root, start, end))
+    return missingness.stage_loss(_at_risk(spark, root, start, end, ("was_completed",)))
 
 
 def stage_loss_by_study(
     spark: SparkSession, root: str, start: str | None = missingness.DEFAULT_START, end=None
 ) -> DataFrame:
     """``stage_loss`` per study: where in the pipeline each study loses its records."""
-    return missingness.stage_loss(_at_risk(spark, root, start, end).where(F.col("study_id").isNotNull()), by=("study_id",))
+    rows = _at_risk(spark, root, start, end, ("was_completed", "study_id"))
+    return missingness.stage_loss(rows.where(F.col("study_id").isNotNull()), by=("study_id",))
 
 
 # -- delays ------------------------------------------------------------------------

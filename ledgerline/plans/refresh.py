@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.reconcile import build_completion_ledger
 from ledgerline.plans.ledger import plan_ledger
 from ledgerline.schema import CONSENT_CUTOFF, LEDGER_COLUMNS
+from ledgerline.session import shared_dir
 from ledgerline.sources.snapshots import SnapshotStore, read_ledger_snapshot
 from ledgerline.sources.tables import LedgerInputs
 
@@ -126,6 +127,7 @@ def merge_batch(
     # The region's small tables are checkpointed to the shared checkpoint folder: each
     # is reused several times below, and cutting their lineage keeps the final plan
     # from nesting several copies of the whole build.
+    shared_dir(state.spark)
     presence = full.presence.checkpoint()
     old_presence = plan_ledger(static.replace(**before), consent_cutoff).presence
     touched = _presence_change(old_presence, presence)
