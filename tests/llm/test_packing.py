@@ -19,6 +19,7 @@ def tokenizer_json():
 TEXTS = [
     None, "", " ", "One two, three's 42!", "a\x1cb\x85c d　e", "e ́x <|endoftext|>y", "ΑΣ ΑΣ. İ",
     "line\r\none\ttwo\n\n\nthree", "word " * 5000, "x" * 3000, "🙂🙂 ﬁn",
+    "ciónmente, Ñandú naïve. \u1112\u1161\u11ab \u212bngström \u01c5 J\u030co 日本,",
 ]
 
 
