@@ -1,11 +1,12 @@
 """Quality rules with risk-controlled thresholds.
 
 Texts are measured by built-in functions only. Fixed rules reject the plainly unusable ones.
-For the other measures, the cutoffs come from labelled documents: within each stratum of
-text length, a cutoff is lowered step by step while the exact binomial upper bound on its
-false-rejection rate stays within the allowed risk, and the last one that passed is kept.
-Testing in a fixed order needs no correction along the steps; the confidence is divided among
-strata and rules, so that all bounds hold together.
+For the other measures, the cutoffs come from labelled documents, within each stratum of text
+length. An exact binomial bound says how many of a stratum's good documents may reach the
+rejected values while all its rules together stay within the allowed false-rejection rate; each
+rule takes its share of them from the top of its measure. Such cuts are distribution-free
+tolerance limits, so rules need no bound of their own. Strata with too few good documents for
+every rule to have a cutoff are joined with their neighbour.
 """
 
 from __future__ import annotations
@@ -124,29 +125,60 @@ def _beta_part(a: float, b: float, x: float) -> float:
     return front * value
 
 
+def provable(n: int, risk: float, doubt: float) -> int:
+    """How many of ``n`` good texts may lie at or beyond the cutoffs while the rate beyond them is proved to be within ``risk``."""
+    low, high = 0, n
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if binomial_tail(n, middle - 1, risk) <= doubt else (low, middle - 1)
+    return low
+
+
+def joined_strata(sizes: list[int], risk: float, doubt: float) -> list[list[int]]:
+    """Neighbouring strata joined until each group can prove a cutoff for every rule, or one group is left.
+
+    ``sizes`` are the numbers of good texts. The doubt is divided among the groups.
+    """
+    groups = [[level] for level in range(len(sizes))]
+
+    def size(group: list[int]) -> int:
+        return sum(sizes[level] for level in group)
+
+    while len(groups) > 1:
+        smallest = min(range(len(groups)), key=lambda i: size(groups[i]))
+        if provable(size(groups[smallest]), risk, doubt / len(groups)) >= len(RULES):
+            break
+        near = min((i for i in (smallest - 1, smallest + 1) if 0 <= i < len(groups)), key=lambda i: size(groups[i]))
+        first = min(smallest, near)
+        groups[first : first + 2] = [groups[first] + groups[first + 1]]
+    return groups
+
+
 def cutoffs(good: DataFrame, max_false_rejection: float, confidence: float) -> dict[tuple[int, str], float]:
     """The highest accepted value per ``(stratum, rule)``, from measures of documents known to be good.
 
-    The allowed false-rejection rate is split evenly among the rules. Strata with too few
-    documents to prove any cutoff get none. Only a histogram of fixed size leaves the cluster.
+    The allowed rate holds for all rules together. If all documents together are too few to prove
+    it, there are no cutoffs. Only a histogram of fixed size leaves the cluster.
     """
     steps = F.explode(F.array(*[
         F.struct(F.lit(name).alias("rule"), F.least(F.lit(STEPS), F.ceil(F.expr(value) * STEPS)).cast("int").alias("step"))
         for name, value in RULES.items()
     ]))
     counted = good.select(stratum().alias("stratum"), steps.alias("at")).groupBy("stratum", "at.rule", "at.step").count().collect()
-    histogram: dict[tuple[int, str], dict[int, int]] = {}
-    for row in counted:
-        histogram.setdefault((row["stratum"], row["rule"]), {})[row["step"]] = row["count"]
-    risk, doubt = max_false_rejection / len(RULES), (1 - confidence) / (len(RULES) * len(STRATA))
+    histogram = {(row["stratum"], row["rule"], row["step"]): row["count"] for row in counted}
+    sizes = [sum(n for (level, rule, _), n in histogram.items() if level == at and rule == next(iter(RULES))) for at in range(len(STRATA))]
+    groups = joined_strata(sizes, max_false_rejection, 1 - confidence)
     found = {}
-    for key, counts in histogram.items():
-        total, rejected = sum(counts.values()), 0
-        for step in range(STEPS - 1, -1, -1):
-            rejected += counts.get(step + 1, 0)
-            if binomial_tail(total, rejected, risk) > doubt:
-                break
-            found[key] = step / STEPS
+    for group in groups:
+        allowed = provable(sum(sizes[level] for level in group), max_false_rejection, (1 - confidence) / len(groups))
+        for place, rule in enumerate(RULES):
+            share = (allowed + len(RULES) - 1 - place) // len(RULES)
+            step, reached = STEPS + 1, 0
+            while share and reached < share:
+                step -= 1
+                reached += sum(histogram.get((level, rule, step), 0) for level in group)
+            if share:
+                found.update({(level, rule): step / STEPS for level in group})
     return found
 
 
@@ -156,8 +188,8 @@ def judge(
     """``measure`` for every document, with ``base_failed``, ``kept`` and the ``reasons`` against it.
 
     ``labels(id, good)`` marks holdout documents as good or not; null marks are ignored. Of good
-    documents, at most ``max_false_rejection`` are lost to the learned cutoffs in each stratum,
-    with the given confidence. Rows with null or repeated ids are judged like any others.
+    documents, at most ``max_false_rejection`` are lost to the learned cutoffs in each stratum
+    (joined ones count as one), with the given confidence. Rows with null or repeated ids are judged like any others.
     """
     shared_dir(docs.sparkSession)
     measured = measure(docs, id_column, text_column).checkpoint()

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ledgerline.llm.quality_rules import binomial_tail, judge, measure
+from ledgerline.llm.quality_rules import binomial_tail, joined_strata, judge, measure, provable
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -50,3 +50,36 @@ def test_cutoffs_reject_bad_texts_and_hardly_any_good_one(spark):
     unlabelled = judge(docs, labels.limit(0)).where("kept").count()
     assert unlabelled == 3000
     assert judge(docs.limit(0), labels).collect() == []
+
+
+def test_some_hundred_good_texts_prove_cutoffs_at_the_usual_risk(spark):
+    """Two strata with 750 and 500 good texts, and bad texts that only their symbols give away."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(1500):
+        words = [f"w{rng.randrange(5000)}" + ("#" if i % 6 == 0 and k % 3 == 0 else "") for k in range(60 if i < 900 else 250)]
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 6 > 0) for i in range(1500)], "doc_id long, good boolean")
+    kept = {r.doc_id: r.kept for r in judge(docs, labels).collect()}
+    assert not any(kept[i] for i in range(0, 1500, 6))
+    assert sum(kept[i] for i in range(1500) if i % 6) >= 0.99 * 1250
+
+
+def test_joined_rules_keep_the_allowed_rate():
+    """Cutoffs at the top of three independent measures reject more than allowed in few of many draws."""
+    rng = random.Random(8)
+    n, risk, doubt = 200, 0.05, 0.1
+    share = provable(n, risk, doubt) // 3
+    assert share > 0 and provable(10, risk, doubt) == 0
+    failed = 0
+    for _ in range(1000):
+        limits = [sorted(rng.random() for _ in range(n))[-share] for _ in range(3)]
+        failed += 1 - math.prod(limits) > risk
+    assert failed <= 1.3 * doubt * 1000
+
+
+def test_small_strata_join_their_neighbour():
+    assert joined_strata([734, 1221, 189], 0.01, 0.05) == [[0], [1, 2]]
+    assert joined_strata([5000, 5000, 5000], 0.01, 0.05) == [[0], [1], [2]]
+    assert joined_strata([0, 3, 0], 0.01, 0.05) == [[0, 1, 2]]
