@@ -4,6 +4,9 @@ Each line hash gets a HyperLogLog sketch of the sites it stands on; sketches mer
 aggregation, so even a line on every page costs a few bytes per task. Lines whose estimate is
 near the threshold are counted exactly. Of a line on too many sites, the document with the
 smallest id keeps it, so that the text itself is not lost.
+
+Short lines count too, since many notices are short. But short sentences also recur by chance, so
+the shorter a line is, the more sites it must stand on.
 """
 
 from __future__ import annotations
@@ -20,31 +23,38 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    lines = docs.select("id", "site", F.explode(F.split("text", "\n")).alias("line"))
-    return lines.where(F.length(F.trim("line")) >= min_chars).select("id", "site", _line_hash(F.col("line")).alias("line"))
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(id, site, line, chars)`` for every line that is not blank, as its hash and length."""
+    lines = docs.select("id", "site", F.explode(F.split("text", "\n")).alias("line")).where(F.rlike("line", F.lit(r"\S")))
+    return lines.select("id", "site", _line_hash(F.col("line")).alias("line"), F.length(F.trim("line")).alias("chars"))
+
 
+def repeated_lines(docs: DataFrame, min_sites: int, full_chars: int) -> DataFrame:
+    """``(line, first_id)`` for line hashes on enough sites, from ``docs(id, site, text)``.
 
-def repeated_lines(docs: DataFrame, min_sites: int, min_chars: int) -> DataFrame:
-    """``(line, first_id)`` for line hashes on at least ``min_sites`` sites, from ``docs(id, site, text)``."""
-    lines = _lines(docs, min_chars)
+    Enough are ``min_sites`` for lines of ``full_chars`` or more, and for shorter ones as many times
+    more as the line is shorter.
+    """
+    lines = _lines(docs)
+    enough = F.ceil(F.lit(min_sites * full_chars) / F.least("chars", F.lit(full_chars)))
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE))).alias("sites"), F.min("id").alias("first_id")
-    ).where(F.col("sites") >= (1 - NEAR) * min_sites)
-    near = F.col("sites") <= (1 + NEAR) * min_sites
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE))).alias("sites"), F.min("id").alias("first_id"), F.min("chars").alias("chars")
+    ).withColumn("enough", enough).where(F.col("sites") >= (1 - NEAR) * F.col("enough"))
+    near = F.col("sites") <= (1 + NEAR) * F.col("enough")
     exact = (
-        lines.join(spread.where(near).select("line", "first_id"), "line")
-        .groupBy("line", "first_id").agg(F.count_distinct("site").alias("exact"))
-        .where(F.col("exact") >= min_sites)
+        lines.select("line", "site").join(spread.where(near).select("line", "first_id", "enough"), "line")
+        .groupBy("line", "first_id", "enough").agg(F.count_distinct("site").alias("exact"))
+        .where(F.col("exact") >= F.col("enough"))
     )
     return spread.where(~near).select("line", "first_id").unionByName(exact.select("line", "first_id"))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_sites: int = 3, min_chars: int = 30, id_column: str = "doc_id", text_column: str = "text", site_column: str = "source"
+    docs: DataFrame, min_sites: int = 3, full_chars: int = 30, id_column: str = "doc_id", text_column: str = "text", site_column: str = "source"
 ) -> DataFrame:
-    """``docs`` without the lines of ``min_chars`` or more that stand on ``min_sites`` or more sites.
+    """``docs`` without the lines that stand on ``min_sites`` or more sites.
 
+    Lines shorter than ``full_chars`` need more sites: one of half that length needs twice as many.
     Lines are compared without surrounding spaces. A removed line goes with its line feed. The
     document of smallest id that has such a line keeps it. A null site counts as one site more.
     Null texts stay null; rows without an id are counted but left as they are; rows that share an
@@ -53,9 +63,9 @@ def drop_repeated_lines(
     texts = docs.select(
         F.col(id_column).alias("id"), F.coalesce(F.concat(F.lit("s"), F.col(site_column)), F.lit("-")).alias("site"), F.col(text_column).alias("text")
     )
-    repeated = repeated_lines(texts, min_sites, min_chars)
+    repeated = repeated_lines(texts, min_sites, full_chars)
     unwanted = (
-        _lines(texts, min_chars).join(repeated, "line").where("id <> first_id")
+        _lines(texts).join(repeated, "line").where("id <> first_id")
         .groupBy(F.col("id").alias(id_column)).agg(F.collect_set("line").alias("unwanted_"))
     )
     joined = docs.join(unwanted, id_column, "left")

@@ -25,3 +25,15 @@ def test_lines(spark):
     assert exact[100] == f"{NEAR}\n{RARE}\nshort"
     assert exact[101] == f"{RARE}\nshort" and exact[102] == "short"
     assert drop_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_short_lines_need_more_sites(spark):
+    """A notice of 20 characters needs 5 sites instead of 3; a sentence of 4 needs 23. Blank lines stay."""
+    rows = [(i, f"All rights reserved.\nYes.\n\n \t\r\nown text of number {i}", f"s{i}") for i in range(22)]
+    rows += [(100 + i, f"Some rights reserved\nother text of number {i}", f"s{i}") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert found[0] == rows[0][1] and found[103] == rows[-1][1]
+    assert all(found[i] == f"Yes.\n\n \t\r\nown text of number {i}" for i in range(1, 22))
+    more = spark.createDataFrame([(200, "Yes.", "s22")], docs.schema)
+    assert drop_repeated_lines(docs.unionByName(more)).where("doc_id = 200").first().text == ""
