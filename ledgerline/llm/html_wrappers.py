@@ -29,6 +29,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'
 #: Elements without content, elements whose content is no markup, and elements inside a line of text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style noscript template textarea title svg iframe object select".split())
+#: Elements whose content is plain characters up to the closing tag, whatever it looks like.
+CHARACTERS = {name: re.compile(rf"</{name}(?=[\s/>]|\Z)", re.I) for name in "script style textarea title iframe".split()}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
 #: Open elements that end where another one of these begins.
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -55,8 +57,13 @@ def parse(page: str | None) -> Element:
     """The page's block elements with their text; inline markup is dropped, and loose ends are closed."""
     root = Element("page")
     stack, skip_until = [root], None
-    for token in TOKEN.finditer(page or ""):
+    page, at = page or "", 0
+    while token := TOKEN.match(page, at):
+        at = token.end()
         slash, tag, rest = token.group(1), (token.group(2) or "").lower(), token.group(3)
+        if slash == "" and tag in CHARACTERS and not rest.endswith("/"):
+            closing = CHARACTERS[tag].search(page, at)
+            at = closing.start() if closing else len(page)
         if skip_until:
             if slash == "/" and tag == skip_until:
                 skip_until = None

@@ -1,6 +1,6 @@
 """Main text of made-up pages."""
 
-from ledgerline.llm.html_wrappers import main_text
+from ledgerline.llm.html_wrappers import _one, expression, extract, main_text, parse
 
 FRAME = (
     '<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p><b>";</script></head><body class="page">'
@@ -35,3 +35,18 @@ def test_very_long_and_deep_pages(spark):
     pages = spark.createDataFrame([(1, "http://l.example", long), (2, "http://d.example", deep)], "page_id long, url string, html string")
     found = {r.page_id: r.text for r in main_text(pages).collect()}
     assert found == {1: ("word " * 300_000).strip(), 2: "inside"}
+
+
+def read_all(pages):
+    """The texts of one host's pages."""
+    wrapper = expression(parse(pages[0]))
+    for page in pages[1:]:
+        wrapper = _one(wrapper, expression(parse(page)))
+    return [extract(page, wrapper) for page in pages]
+
+
+def test_code_with_a_less_than_sign_ends_at_its_closing_tag():
+    head = "<head><script>for(i=0;i<n;i++){f(i)}</script><STYLE>a<b</STYLE ><title>1 <2 and \"</title></head>"
+    inside = "<svg><script>if(a<b)c()</script></svg><textarea><p></textarea>"
+    pages = [f"<html>{head}<body><article>{inside}<p>Text {i}</p></article><script>i<n</script></body></html>" for i in range(3)]
+    assert read_all(pages) == ["Text 0", "Text 1", "Text 2"]
