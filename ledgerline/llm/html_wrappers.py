@@ -9,7 +9,8 @@ in the same way, so each task folds its own pages and the results are merged per
 The wrapper shows where a host keeps its article: inside ``article`` or ``main``, or else in
 the element that holds most of the text that changes from page to page. Every page is then
 read in whole: blocks in that place, without the parts whose element or class name says that
-they are something else, and without text that never changes next to text that does.
+they are something else. Inside ``article`` or ``main`` nothing else is left out; elsewhere, text
+that is the same on most pages of the host goes too, if it stands next to text that changes.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ NOT_ARTICLE_NAMES = set(
     " comment comments respond replies disqus widget toolbar pagination pager complementary contentinfo search".split()
 )
 MAIN = ("article", "main")
-#: Pages that a text must be the same on to count as part of the template.
+#: Pages that a text must be the same on to count as part of the template, besides half of the host's pages.
 SAME_ON = 3
 _SALTS = 32
 
@@ -158,7 +159,7 @@ def align(left: list[dict], right: list[dict], same_page: bool = False) -> list[
 def _one(a: dict, b: dict, same_page: bool = False) -> dict:
     return {
         "n": a["n"], "p": a["p"] if same_page else a["p"] + b["p"], "o": a["o"] or b["o"], "r": a["r"] or b["r"] or same_page,
-        "t": a["t"] if a["t"] == b["t"] else None, "v": a["v"] + b["v"], "c": align(a["c"], b["c"]),
+        "t": a["t"] if a["t"] == b["t"] else None, "v": a["v"] + b["v"], "c": align(a["c"], b["c"], same_page),
     }
 
 
@@ -168,9 +169,12 @@ def _changing(node: dict) -> int:
 
 def article_place(wrapper: dict) -> tuple[list[str], bool]:
     """The path of names to the host's article, and whether text that never changes is template there."""
+    def is_main(name: str) -> bool:
+        tag, *words = name.split(".")
+        return tag in MAIN or "main" in words
+
     def marked(node: dict) -> bool:
-        tag, *words = node["n"].split(".")
-        return tag in MAIN or "main" in words or any(map(marked, node["c"]))
+        return is_main(node["n"]) or any(map(marked, node["c"]))
 
     path, node = [], wrapper
     while node["c"]:
@@ -182,12 +186,18 @@ def article_place(wrapper: dict) -> tuple[list[str], bool]:
             break
         path.append(best["n"])
         node = best
-    return path, _changing(node) > 0
+    return path, _changing(node) > 0 and not any(map(is_main, path))
 
 
 def fixed_texts(wrapper: dict) -> set[str]:
-    own = {wrapper["t"]} if wrapper["t"] and wrapper["p"] >= SAME_ON and wrapper["v"] <= 200 * wrapper["p"] else set()
-    return own.union(*map(fixed_texts, wrapper["c"]))
+    """Texts that are the same on at least half of the host's pages."""
+    least = max(SAME_ON, wrapper["p"] / 2)
+
+    def fixed(node: dict) -> set[str]:
+        own = {node["t"]} if node["t"] and node["p"] >= least and node["v"] <= 200 * node["p"] else set()
+        return own.union(*map(fixed, node["c"]))
+
+    return fixed(wrapper)
 
 
 def extract(page: str | None, wrapper: dict) -> str:

@@ -50,3 +50,16 @@ def test_code_with_a_less_than_sign_ends_at_its_closing_tag():
     inside = "<svg><script>if(a<b)c()</script></svg><textarea><p></textarea>"
     pages = [f"<html>{head}<body><article>{inside}<p>Text {i}</p></article><script>i<n</script></body></html>" for i in range(3)]
     assert read_all(pages) == ["Text 0", "Text 1", "Text 2"]
+
+
+def test_articles_keep_what_each_of_them_says():
+    pages = [f"<body><article><h1>Title {i}</h1><p>Text {i}</p><h2>Summary</h2><div>End {i}</div></article></body>" for i in range(5)]
+    assert read_all(pages) == [f"Title {i}\nText {i}\nSummary\nEnd {i}" for i in range(5)]
+
+
+def test_headings_that_recur_within_a_page_or_on_few_pages_are_no_template():
+    section = "<section><h3>Example</h3><p>Case {}</p></section>"
+    page = "<body><div>" + "".join(map(section.format, range(3))) + "</div></body>"
+    assert read_all([page]) == ["Example\nCase 0\nExample\nCase 1\nExample\nCase 2"]
+    pages = [f"<body><div><h1>Title {i}</h1><p>Text {i}</p>{'<h4>A quote</h4>' if i < 3 else ''}</div></body>" for i in range(9)]
+    assert read_all(pages)[0] == "Title 0\nText 0\nA quote"
