@@ -102,8 +102,9 @@ def signatures(shingles: np.ndarray, similarity: Similarity, plan: dict[int, tup
         salts = mix(np.arange(len(sums), dtype=np.uint64) + _U(band << 40))
         found = []
         if exact:
-            partner = min(similarity.largest_partner(size), int(BAND_RATIO ** (band + 1)) + 1)
-            keep = similarity.differing(size + max(size, partner)) - 2 * deletions + 1
+            # In its own band the set can be the smaller one, and its partner may lie above the band.
+            partner = similarity.largest_partner(size) if band == band_of(size) else size
+            keep = similarity.differing(size + partner) - 2 * deletions + 1
             loads = np.bincount(segment, minlength=len(sums))[deletions:]
             whole = mix(sums[deletions:] + salts[deletions:])
             found.append(whole[np.lexsort((whole, -loads))[: max(0, keep)]])

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import ngram_join
-from ledgerline.llm.ngram_join import Similarity, keep_one_of_each, similarity_classes
+from ledgerline.llm.ngram_join import Similarity, allocate, band_of, keep_one_of_each, signatures, similarity_classes
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -78,3 +79,14 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.key for r in kept.collect()) == [2, 3, 4, 5, 6]
     assert similarity_classes(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("percent, small, large", [(85, 17, 20), (85, 23, 27), (80, 16, 20), (80, 40, 50), (60, 3, 5)])
+def test_sets_at_the_threshold_share_a_signature(percent, small, large):
+    """Pairs whose larger set lies above the size band of the smaller one."""
+    similarity, rng = Similarity(4, percent), np.random.default_rng(1)
+    plan = {band: allocate(similarity, band, 1000) for band in range(band_of(large) + 1)}
+    for _ in range(1000):
+        shingles = rng.integers(0, 2**64, large, dtype=np.uint64)
+        a, b = dict(signatures(shingles[:small], similarity, plan)), dict(signatures(shingles, similarity, plan))
+        assert np.intersect1d(a[band_of(small)], b[band_of(small)]).size
