@@ -34,8 +34,9 @@ NEIGHBOURS = 15
 BLOCK = 64
 #: Log-likelihood ratio from which a term of mostly toxic texts counts as telling.
 TELLING = 20.0
-#: Minimum hashes by which near copies among the examples are found; one of each is used.
+#: Minimum hashes of an example, and how many of them near copies have in common; one of each is used.
 COPY_KEYS = 8
+COPY_SHARED = 6
 
 
 def terms_of(text: str | None) -> dict[str, int]:
@@ -52,6 +53,20 @@ def terms_of(text: str | None) -> dict[str, int]:
     return words | {f"{start}*{level}": 1 for start, n in starts.items() for level in range(1, min(n, LEVELS) + 1)}
 
 
+def without_copies(examples: list[tuple[int, int, list[int]]]) -> list[tuple[int, int]]:
+    """``(example, label)`` of those ``(example, label, keys)`` that are no near copy of an earlier kept one with their label."""
+    chosen: list[tuple[int, int]] = []
+    holders: dict[tuple[int, int, int], list[int]] = {}
+    for example, label, keys in examples:
+        marks = [(label, place, key) for place, key in enumerate(keys)]
+        shared = Counter(i for mark in marks for i in holders.get(mark, ()))
+        if max(shared.values(), default=0) < COPY_SHARED:
+            for mark in marks:
+                holders.setdefault(mark, []).append(len(chosen))
+            chosen.append((example, label))
+    return chosen
+
+
 class BlockMaxIndex:
     """Exact cosine search over sparse unit vectors, given as ``{term: weight}``."""
 
@@ -142,12 +157,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000) -> Example
     sample = labelled_sample(docs, labels, max_labelled).mapInPandas(
         run, "label int, keys array<long>, words array<string>, counts array<int>"
     ).withColumn("example", F.xxhash64("keys", "words", "counts", "label")).checkpoint()
-    seen: set[int] = set()
-    chosen = []
-    for row in sorted(sample.select("example", "label", "keys").distinct().collect()):
-        if seen.isdisjoint(row["keys"]):
-            chosen.append((row["example"], row["label"]))
-        seen.update(row["keys"])
+    chosen = without_copies(sorted(sample.select("example", "label", "keys").distinct().collect()))
     total, toxic = len(chosen), sum(label for _, label in chosen)
     table = docs.sparkSession.createDataFrame([(x,) for x, _ in chosen], "example long")
     used = sample.dropDuplicates(["example"]).join(F.broadcast(table), "example")

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from ledgerline.llm import quality_classifier, toxicity
-from ledgerline.llm.toxicity import BlockMaxIndex
+from ledgerline.llm.toxicity import BlockMaxIndex, without_copies
 
 
 def test_block_max_search_equals_all_cosines():
@@ -60,3 +60,10 @@ def test_toxic_rows_go_and_others_stay_as_they_are(spark):
     kept = toxicity.drop_toxic(docs, labels)
     assert kept.schema == docs.schema
     assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if r.doc_id is None or r.doc_id % 4)
+
+
+def test_only_near_copies_of_kept_examples_with_the_same_label_go():
+    first = list(range(8))
+    passage, copy, other = [0, *range(11, 18)], [*range(6), 26, 27], [0, 1, 2, 3, 34, 35, 26, 27]
+    examples = [(1, 1, first), (2, 1, passage), (3, 1, copy), (4, 0, first), (5, 1, other), (6, 0, []), (7, 0, [])]
+    assert [example for example, _ in without_copies(examples)] == [1, 2, 4, 5, 6, 7]
