@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm import code_search, html_wrappers, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, toxicity
+from ledgerline.llm import bpe, code_search, html_wrappers, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, toxicity
 from ledgerline.session import prepare_session
 
 TOXIC_FROM = 0.7
@@ -37,10 +37,15 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similarity_classes(read(spark, folder, "documents"), ngram_join.Similarity(words=4, percent=85))
 
 
+def tokenizer_rules() -> str:
+    """The content of the tokenizer file, from the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every tokenised document lies in sequences of 2048 tokens."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        pieces = packing.token_pieces(read(spark, folder, "documents"), file.read())
+    pieces = packing.token_pieces(read(spark, folder, "documents"), tokenizer_rules())
     return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
@@ -91,3 +96,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     texts = html_wrappers.main_text(read(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, with digests of its ids and of the text they decode to."""
+    rules = tokenizer_rules()
+    decoded = bpe.decode_ids(bpe.encode_texts(read(spark, folder, "documents"), rules), rules)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
