@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import normalize
 
 import pandas as pd
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import shared_dir
 
 #: Distinct words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Pieces of one length numbered within one task.
 NUMBERED_TOGETHER = 250_000
 _ROWS_A_PIECE = 256
@@ -70,12 +69,6 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder a worker process, so that later tasks find the words of earlier ones."""
-    return WordEncoder(tokenizer_json)
-
-
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, start, length, ids, doc_tokens)``: every document's ids in pieces of at most ``capacity``.
 
@@ -85,7 +78,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
     repeated ids are packed like any others.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = word_encoder(tokenizer_json), array("I", [end_id]).tobytes()
+        # Made anew by each task, since a worker process outlives its tasks and would hold the words for good.
+        encoder, end = WordEncoder(tokenizer_json), array("I", [end_id]).tobytes()
         for frame in frames:
             for at in range(0, len(frame), _ROWS_A_PIECE):
                 part, rows = frame.iloc[at : at + _ROWS_A_PIECE], []

@@ -37,6 +37,8 @@ TELLING = 20.0
 #: Minimum hashes of an example, and how many of them near copies have in common; one of each is used.
 COPY_KEYS = 8
 COPY_SHARED = 6
+#: Rows whose texts are held at once while toxic ones are dropped.
+ROWS_AT_ONCE = 512
 
 
 def terms_of(text: str | None) -> dict[str, int]:
@@ -235,7 +237,9 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, max_l
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [examples.judge(text)[0] < threshold for text in batch.column(text_column).to_pylist()]
-            yield batch.filter(pa.array(kept, pa.bool_()))
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                kept = [examples.judge(text)[0] < threshold for text in part.column(text_column).to_pylist()]
+                yield part.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
