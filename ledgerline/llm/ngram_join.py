@@ -151,11 +151,15 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _bucket_rows(texts: DataFrame, similarity: Similarity, plan: dict[int, tuple[int, int]]) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()  # copies within a task index once
         for frame in frames:
             parts = []
             for shingles in shingle_sets(frame["text"].tolist(), similarity.words):
+                if (key := _set_key(shingles)) in seen:
+                    continue
+                seen.add(key)
                 for band, found in signatures(shingles, similarity, plan):
-                    parts.append((_set_key(shingles), band, found))
+                    parts.append((key, band, found))
             if parts:
                 lengths = [len(x[2]) for x in parts]
                 yield pd.DataFrame({
@@ -262,7 +266,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), i
     plan = {int(r["band"]): allocate(similarity, int(r["band"]), r["count"]) for r in classes.groupBy(band.alias("band")).count().collect()}
 
     sketches = profiles.where("size > 0").groupBy("key").agg(F.first("sketch").alias("sketch"), F.first("size").alias("size"))
-    rows = _bucket_rows(texts, similarity, plan).distinct()
+    # Dealt by signature once, which serves both the removal of repeated rows and the blocks.
+    rows = _bucket_rows(texts, similarity, plan).repartition("signature").distinct()
     buckets = _blocks(rows, "signature", ["key"], BUCKET_BLOCK)
     buckets = buckets.join(sketches, "key").repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
     families = components(_screened(buckets, similarity)).withColumnsRenamed({"node": "key", "root": "family"})
