@@ -14,8 +14,13 @@ TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
 
 
+#: Rows that Spark hands to Python at once. Whole texts are long, and a worker holds several copies of a batch.
+ROWS_TO_PYTHON = 2000
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return prepare_session(spark).read.parquet(f"{folder}/{table}.parquet")
+    prepare_session(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_TO_PYTHON)
+    return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
 def held_out() -> Column:
