@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.client_info import client_info_pairs
 from ledgerline.functions.membership import membership_parts
-from ledgerline.operators import archive, cohort, funnel, latency, missingness, usage
+from ledgerline.operators import archive, cohort, funnel, latency, missingness, recovery, usage
 from ledgerline.operators.reconcile import order_ledger
 from ledgerline.plans.ledger import LedgerPlan, build_row_counts as _row_counts, exclude_assessments, lineage_rows, plan_ledger
 from ledgerline.schema import CONSENT_CUTOFF, DOWNSTREAM_STAGES
@@ -127,6 +127,18 @@ def dropped_uploads(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def upload_study_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """The study of uploads lost for want of a participant version, by what else names it."""
+    prepare_session(spark)
+    return recovery.upload_study_recovery(
+        read_table(spark, root, "archive_uploads"),
+        read_table(spark, root, "participant_versions"),
+        read_table(spark, root, "adherence_records"),
+        read_table(spark, root, "study_view_records"),
+        resolve_study_assets(spark, root),
+    )
+
+
 def parse_membership(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct packed membership split both ways: first pair, and whole text."""
     prepare_session(spark)
@@ -293,6 +305,21 @@ def missingness_drivers(
     return found.select("variable", "category", "missing", "present", "odds", "p_value")
 
 
+def missingness_model(
+    spark: SparkSession,
+    root: str,
+    stage: str = "in_scores",
+    start: str | None = missingness.DEFAULT_START,
+    end=None,
+    penalty: float = 0.001,
+) -> DataFrame:
+    """Which conditions still go with missing data once all the others are accounted for."""
+    shared_dir(spark)
+    rows = _at_risk(spark, root, start, end).checkpoint(eager=True)
+    table = missingness.min_support(missingness.contingency(rows, (stage,)))
+    return missingness.model(rows, table, stage, penalty)
+
+
 def missingness_by_stage(spark: SparkSession, root: str) -> DataFrame:
     """The chi-square tests of all three downstream stages from one aggregation."""
     rows = _at_risk(spark, root, missingness.DEFAULT_START, None)
