@@ -4,14 +4,16 @@ State lives in snapshot stores under one root: the ledger itself and every input
 row seen so far for the tables that grow (adherence records, archive uploads,
 study view, Parquet and score rows). Merging a batch:
 
-1. adds the batch to each input store (distinct rows, so a replay adds nothing);
+1. appends the batch's new rows to each input store (a replay has none);
 2. finds the *touched* records: record ids of the batch's uploads, ids whose stage
    presence changed, and the match keys ``(instance_guid, external_id)`` of new
    activity records, of the touched records' old and new uploads;
 3. recomputes the ledger rows of that region from the stored state, and replaces
-   the region's old rows in a new ledger version.
+   the region's old rows in a new ledger version. The ledger is stored in hash buckets
+   of the record id, and only buckets with such rows are written; the new version
+   shares all others with the one before.
 
-Rows outside the region are carried over unchanged, so after any sequence of
+Rows outside the region stay as they were, so after any sequence of
 batches the ledger equals a full build over everything seen, and replaying a
 batch leaves it as it was. Each store write carries the batch id as its run id,
 which makes a batch that was fully committed before a stop a no-op when rerun.
@@ -21,24 +23,40 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.reconcile import build_completion_ledger
 from ledgerline.plans.ledger import plan_ledger
 from ledgerline.schema import CONSENT_CUTOFF, LEDGER_COLUMNS
 from ledgerline.session import shared_dir
-from ledgerline.sources.snapshots import SnapshotStore, read_ledger_snapshot
+from ledgerline.sources.snapshots import SnapshotStore, bucket_of, read_ledger_snapshot
 from ledgerline.sources.tables import LedgerInputs
 
 GROWING = ("adherence_records", "archive_uploads", "study_view_records", "parquet_records", "score_records")
 KEY = ["instance_guid", "external_id"]
+#: A column that equal rows of each input share, to find them among the stored ones.
+ROW_KEY = {
+    "adherence_records": "instance_guid",
+    "archive_uploads": "record_id",
+    "study_view_records": "record_id",
+    "parquet_records": "recordid",
+    "score_records": "recordid",
+}
+
+
+def ledger_key() -> Column:
+    """What decides the bucket of a ledger row; rows known from the activity log only have no record id."""
+    return F.coalesce("record_id", "instance_guid")
 
 
 @dataclass
 class LedgerState:
+    """The stored ledger and the inputs it was built from. ``buckets`` must stay the same for good."""
+
     spark: SparkSession
     root: str
+    buckets: int = 64
 
     def store(self, name: str) -> SnapshotStore:
         return SnapshotStore(self.spark, f"{self.root.rstrip('/')}/{name}")
@@ -64,8 +82,11 @@ class LedgerState:
             return self.spark.createDataFrame([], like.schema)
         return store.read_stored(versions[-1], schema=like.schema)
 
-    def current_ledger(self) -> DataFrame:
-        return read_ledger_snapshot(self.ledger, excluded=())
+    def current_ledger(self, buckets: list[int] | None = None) -> DataFrame:
+        return read_ledger_snapshot(self.ledger, excluded=(), buckets=buckets)
+
+    def write_ledger(self, rows: DataFrame, changed: list[int] | None, run_id: str) -> int:
+        return self.ledger.write_buckets(rows, ledger_key(), self.buckets, changed, run_id)
 
 
 def _keys(df: DataFrame) -> DataFrame:
@@ -88,6 +109,13 @@ def _without_key(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.join(k, cond, "left_anti")
 
 
+def _new_rows(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Distinct arrived rows that are not stored yet; only stored rows with an arrived key are compared."""
+    keys = arrived.select(F.col(key).alias("__k")).distinct()
+    alike = stored.join(keys, F.col(key).eqNullSafe(F.col("__k")), "left_semi")
+    return arrived.select(*stored.columns).subtract(alike)
+
+
 def _presence_change(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.exceptAll(after).unionByName(after.exceptAll(before)).select("record_id").distinct()
 
@@ -112,8 +140,7 @@ def merge_batch(
     before = {t: state.rows(t, getattr(static, t), before_run=batch_id) for t in GROWING}
     after = dict(before)
     for t, arrived in batch.items():
-        merged = before[t].unionByName(arrived.select(*before[t].columns)).distinct()
-        state.store(t).write(merged, run_id=batch_id)
+        state.store(t).append(_new_rows(arrived, before[t], ROW_KEY[t]), run_id=batch_id)
         after[t] = state.rows(t, getattr(static, t))
 
     def plan(**tables: DataFrame):
@@ -121,7 +148,7 @@ def merge_batch(
 
     full = plan()
     if ledger_store.latest_version() is None:
-        return ledger_store.write(full.ledger, run_id=batch_id)
+        return state.write_ledger(full.ledger, None, batch_id)
     stored = state.current_ledger()
 
     # The region's small tables are checkpointed to the shared checkpoint folder: each
@@ -154,13 +181,17 @@ def merge_batch(
         .distinct()
         .checkpoint()
     )
-    kept = stored.where(F.col("record_id").isNotNull()).join(region, "record_id", "left_anti").unionByName(
-        _without_key(stored.where(F.col("record_id").isNull()), keys)
-    )
     rebuilt = build_completion_ledger(
         _with_key(full.adherence, keys),
         plan(archive_uploads=_with_record(uploads, region)).archive,
         _with_record(presence, region),
-    ).checkpoint()
-    merged_ledger = kept.select(*LEDGER_COLUMNS).unionByName(rebuilt.select(*LEDGER_COLUMNS))
-    return ledger_store.write(merged_ledger, run_id=batch_id)
+    ).select(*LEDGER_COLUMNS).checkpoint()
+    replaced = _with_record(stored, region).unionByName(_with_key(stored.where(F.col("record_id").isNull()), keys))
+    moved = rebuilt.select("record_id", "instance_guid").unionByName(replaced.select("record_id", "instance_guid"))
+    changed = [r[0] for r in moved.select(bucket_of(ledger_key(), state.buckets)).distinct().collect()]
+
+    stored = state.current_ledger(changed)
+    kept = stored.where(F.col("record_id").isNotNull()).join(region, "record_id", "left_anti").unionByName(
+        _without_key(stored.where(F.col("record_id").isNull()), keys)
+    )
+    return state.write_ledger(kept.select(*LEDGER_COLUMNS).unionByName(rebuilt), changed, batch_id)

@@ -7,6 +7,10 @@ Layout under a store root (any Hadoop-compatible file system)::
     <root>/data/v<N>-<attempt>/counts/    row counts of the build steps (optional)
     <root>/_versions/<N>.json             commit record naming the attempt
 
+A version can share rows with the one before it. Its record then lists ``parts``: the folders
+that hold its rows, of which only the new ones are in its own attempt. ``append`` adds one
+folder; ``write_buckets`` keeps one per hash bucket of a key and replaces those that changed.
+
 A version exists only once its commit record is in place. The record is written
 to a temporary name and renamed, so readers never see a half-written version:
 an attempt that stopped before its commit is simply never listed or read, and a
@@ -20,7 +24,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -41,6 +45,15 @@ _CSV_OPTIONS = {
 }
 
 
+#: Parts of an appended table from which on the next version is written as one again.
+MOST_PARTS = 64
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The hash bucket of a key, the same in every run."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 class SnapshotStore:
     """Numbered versions of one table under ``root``, committed through a small log.
 
@@ -172,6 +185,58 @@ class SnapshotStore:
             raise ValueError(f"version {version} is not newer than {latest}")
         return self.commit(self.stage(df, version, fmt, lineage, counts), run_id)
 
+    def _parts(self) -> dict[str, str]:
+        """The folders that hold the latest version's rows, by name."""
+        latest = self.latest_version()
+        if latest is None:
+            return {}
+        record = self.record(latest)
+        return record.get("parts", {record["attempt"]: f"{record['attempt']}/table"})
+
+    def _commit_parts(self, df: DataFrame, attempt: str, version: int, parts: dict[str, str], run_id: str | None) -> int:
+        record = {
+            "version": version, "attempt": attempt, "format": "parquet", "columns": df.columns,
+            "schema": df.schema.json(), "parts": parts, "lineage": False,
+        }
+        return self.commit(record, run_id)
+
+    def append(self, df: DataFrame, run_id: str | None = None) -> int:
+        """Store the latest version's rows and those of ``df`` as the next version, writing only the latter.
+
+        Once there are many parts, all rows are written together.
+        """
+        done = self.version_of_run(run_id) if run_id is not None else None
+        if done is not None:
+            return done
+        parts, version = self._parts(), (self.latest_version() or 0) + 1
+        if len(parts) >= MOST_PARTS:
+            df, parts = self.read_stored(schema=df.schema).unionByName(df), {}
+        attempt = f"data/v{version}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{attempt}/table")
+        return self._commit_parts(df, attempt, version, parts | {attempt: f"{attempt}/table"}, run_id)
+
+    def write_buckets(
+        self, df: DataFrame, key: Column, buckets: int, changed: list[int] | None = None, run_id: str | None = None
+    ) -> int:
+        """Store a version whose ``changed`` hash buckets of ``key`` hold ``df``, the others as they were.
+
+        Without ``changed`` the version holds ``df`` alone. All versions of a store need the same
+        number of buckets.
+        """
+        done = self.version_of_run(run_id) if run_id is not None else None
+        if done is not None:
+            return done
+        version = (self.latest_version() or 0) + 1
+        attempt = f"data/v{version}-{uuid.uuid4().hex}"
+        table = f"{attempt}/table"
+        # Rebalancing splits a large bucket over several tasks and puts small ones together.
+        spread = df.withColumn("bucket_", bucket_of(key, buckets)).hint("rebalance", "bucket_")
+        spread.write.mode("errorifexists").partitionBy("bucket_").parquet(f"{self.root}/{table}")
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._Path(f"{self.root}/{table}"))]
+        written = {name.partition("=")[2]: f"{table}/{name}" for name in names if name.startswith("bucket_=")}
+        kept = {} if changed is None else {b: folder for b, folder in self._parts().items() if int(b) not in set(changed)}
+        return self._commit_parts(df, attempt, version, kept | written, run_id)
+
     # -- reading ----------------------------------------------------------------
     def _resolve(self, version: int | None) -> dict:
         if version is None:
@@ -180,9 +245,20 @@ class SnapshotStore:
                 raise FileNotFoundError(f"no committed snapshot in {self.root}")
         return self.record(version)
 
-    def read_stored(self, version: int | None = None, schema: StructType | None = None) -> DataFrame:
-        """Rows of a committed version with their stored column names."""
+    def read_stored(
+        self, version: int | None = None, schema: StructType | None = None, buckets: list[int] | None = None
+    ) -> DataFrame:
+        """Rows of a committed version with their stored column names.
+
+        With ``buckets``, only the rows in those hash buckets of a version written by bucket.
+        """
         rec = self._resolve(version)
+        if "parts" in rec:
+            schema = schema or StructType.fromJson(json.loads(rec["schema"]))
+            chosen = [folder for name, folder in rec["parts"].items() if buckets is None or int(name) in set(buckets)]
+            if not chosen:
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in chosen])
         path = f"{self.root}/{rec['attempt']}/table"
         if rec["format"] == "csv":
             reader = self.spark.read.options(**_CSV_OPTIONS)
@@ -216,15 +292,19 @@ def _stored_schema(columns: list[str]) -> StructType:
 
 
 def read_ledger_snapshot(
-    store: SnapshotStore, version: int | None = None, excluded: tuple[str, ...] = UNSCORED_ASSESSMENTS
+    store: SnapshotStore,
+    version: int | None = None,
+    excluded: tuple[str, ...] = UNSCORED_ASSESSMENTS,
+    buckets: list[int] | None = None,
 ) -> DataFrame:
     """A stored ledger version (the latest by default) in the current ledger layout.
 
     Older column names are mapped to current ones, time columns are UTC timestamps,
-    and rows of the unscored assessments are removed (rows without an id stay).
+    and rows of the unscored assessments are removed (rows without an id stay). ``buckets``
+    limits the rows to some hash buckets of a version written by bucket.
     """
     rec = store._resolve(version)
-    stored = store.read_stored(rec["version"], _stored_schema(rec["columns"]))
+    stored = store.read_stored(rec["version"], _stored_schema(rec["columns"]), buckets)
     renamed = stored.withColumnsRenamed({old: new for old, new in LEGACY_NAMES.items() if old in stored.columns})
     cols = []
     for field in LEDGER_SCHEMA.fields:

@@ -43,8 +43,7 @@ def merge_presence_batch(state: PresenceState, resolved_assets: DataFrame, rows:
 
     def grow(name: str, new: DataFrame) -> DataFrame:
         store = state.store(name)
-        merged = stored_or_empty(store, new).unionByName(new).distinct()
-        store.write(merged, run_id=run_id)
+        store.append(new.subtract(stored_or_empty(store, new)), run_id=run_id)
         return store.read_stored(schema=new.schema)
 
     empty_ids = state.spark.createDataFrame([], "record_id string")

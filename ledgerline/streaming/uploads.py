@@ -47,11 +47,12 @@ def start_latest_uploads(
 ) -> StreamingQuery:
     """Process every upload file now in ``source`` and stop; rerun to pick up new files."""
     uploads = spark.readStream.schema(INPUT_SCHEMAS["archive_uploads"]).parquet(source)
+    newest = F.struct(F.col("uploaded_on").isNull(), "uploaded_on", "file_id", "n_files")
     return (
         latest_uploads_updates(uploads)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_by_key(store, ["record_id"], query_name, checkpoint))
+        .foreachBatch(upsert_by_key(store, ["record_id"], newest, query_name, checkpoint))
         .trigger(availableNow=True)
         .start()
     )

@@ -40,3 +40,38 @@ def test_streamed_uploads_keep_the_latest(spark, scratch):
         part.write.mode("append").parquet(source)
         start_latest_uploads(spark, source, store, os.path.join(scratch, "checkpoint")).awaitTermination()
     assert spark_rows(store.read_stored()) == spark_rows(archive.latest_uploads(uploads))
+
+
+def test_a_small_batch_writes_only_the_buckets_it_touches(spark, scratch):
+    inputs = LedgerInputs.load(spark, _root())
+    late = inputs.score_records.where(F.col("recordid").isNotNull()).orderBy("recordid").limit(1).checkpoint()
+    early = inputs.score_records.join(late.select("recordid"), "recordid", "left_anti").select(*late.columns)
+    state = LedgerState(spark, os.path.join(scratch, "state"), buckets=16)
+    first = merge_batch(state, inputs, {t: getattr(inputs, t) for t in GROWING} | {"score_records": early}, batch_id="all")
+    second = merge_batch(state, inputs, {"score_records": late}, batch_id="late")
+    before, after = (state.ledger.record(v)["parts"] for v in (first, second))
+    assert before.keys() == after.keys() and len(after) == 16
+    assert sum(before[b] != after[b] for b in after) <= 1
+    scores = state.store("score_records")
+    assert len(scores.record(scores.latest_version())["parts"]) == 2
+
+
+def test_an_older_upload_never_replaces_a_later_one(spark, scratch):
+    uploads = read_table(spark, _root(), "archive_uploads")
+    newest = archive.latest_uploads(uploads).select("file_id")
+    store = SnapshotStore(spark, os.path.join(scratch, "result"))
+    for name, part in (("all", uploads), ("older", uploads.join(newest, "file_id", "left_anti").select(*uploads.columns))):
+        # Each stream starts with a checkpoint of its own.
+        part.write.parquet(os.path.join(scratch, name))
+        start_latest_uploads(spark, os.path.join(scratch, name), store, os.path.join(scratch, f"checkpoint-{name}")).awaitTermination()
+    assert spark_rows(store.read_stored()) == spark_rows(archive.latest_uploads(uploads))
+
+
+def test_many_appended_parts_become_one(spark, scratch, monkeypatch):
+    monkeypatch.setattr("ledgerline.sources.snapshots.MOST_PARTS", 3)
+    store = SnapshotStore(spark, os.path.join(scratch, "appended"))
+    for i in range(5):
+        store.append(spark.range(i, i + 1))
+    assert [len(store.record(v)["parts"]) for v in store.versions()] == [1, 2, 3, 1, 2]
+    assert sorted(r.id for r in store.read_stored().collect()) == [0, 1, 2, 3, 4]
+    assert [r.id for r in store.read_stored(2).orderBy("id").collect()] == [0, 1]
