@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.client_info import client_info_pairs
 from ledgerline.functions.membership import membership_parts
-from ledgerline.operators import archive, cohort, funnel, latency, missingness, recovery, usage
+from ledgerline.operators import archive, arrival, cohort, conflicts, funnel, latency, missingness, recovery, removal, usage
 from ledgerline.operators.reconcile import order_ledger
 from ledgerline.plans.ledger import LedgerPlan, build_row_counts as _row_counts, exclude_assessments, lineage_rows, plan_ledger
 from ledgerline.schema import CONSENT_CUTOFF, DOWNSTREAM_STAGES
@@ -173,6 +173,29 @@ def downstream_orphans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconciliation_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Instances that the ledger splits or counts twice, since activity log and archive disagree or repeat."""
+    plan = ledger_plan(spark, root)
+    return conflicts.reconciliation_conflicts(plan.adherence, plan.archive)
+
+
+def opt_out_removal(spark: SparkSession, root: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Records of opted-out participants that the ledger still holds.
+
+    Writes the ledger to ``store``, and a version without these records after it.
+    """
+    store = store or SnapshotStore(spark, fresh_location(spark, "removal"))
+    ledger = read_ledger_snapshot(store, write_ledger_snapshot(spark, root, store, audit=False), excluded=())
+    inputs = LedgerInputs.load(spark, root)
+    theirs = removal.opted_out_uploads(
+        opt_out_union(spark, root), inputs.participants, inputs.adherence_records, inputs.participant_versions, inputs.archive_uploads
+    )
+    shared_dir(spark)
+    held = removal.held_records(ledger, theirs).checkpoint()
+    store.write(order_ledger(ledger.join(held.select("record_id"), "record_id", "left_anti").select(*ledger.columns)))
+    return held
+
+
 def missing_at_stage(spark: SparkSession, root: str) -> DataFrame:
     return missingness.missing_at_stage(scored_ledger(spark, root))
 
@@ -366,6 +389,14 @@ def delay_density(spark: SparkSession, root: str) -> DataFrame:
     return latency.delay_density(record_delays(spark, root))
 
 
+def arrival_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How many completed assessments reach archive and study view within so many days."""
+    ledger = scored_ledger(spark, root)
+    return arrival.arrival_curve(
+        ledger, read_table(spark, root, "archive_uploads"), read_table(spark, root, "study_view_records"), resolve_study_assets(spark, root)
+    )
+
+
 # -- usage -------------------------------------------------------------------------
 
 

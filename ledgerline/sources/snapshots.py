@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from ledgerline.revision import code_reference
 from ledgerline.schema import LEDGER_SCHEMA, UNSCORED_ASSESSMENTS
 
 LEGACY_NAMES = {"event_timestamp_x": "event_timestamp"}  # older snapshots' column names
@@ -156,7 +157,7 @@ class SnapshotStore:
         return record
 
     def commit(self, record: dict, run_id: str | None = None) -> int:
-        record = dict(record, run_id=run_id)
+        record = dict(record, run_id=run_id, code=code_reference())
         self._commit(record["version"], record)
         return record["version"]
 
