@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _JSON_MAP = "map<string,string>"
-_LEGACY = r"^ClientInfo \[(.*)\]$"
+_LEGACY = r"(?s)^ClientInfo \[(.*)\]$"
 DROPPED_KEYS = ("type",)
 
 
@@ -67,31 +67,40 @@ def entry_value(entries: Column, key: str) -> Column:
     return F.get(F.filter(entries, lambda e: e["key"] == F.lit(key)), 0)["value"]
 
 
-def _flattened(pairs: list, prefix: str = "") -> Iterator[tuple[str, str]]:
-    """The leaves of a parsed object, whose nested objects are ``_Object`` lists of pairs."""
-    todo = [(prefix + key, value) for key, value in reversed(pairs)]
+class _Number(str):
+    """A JSON number as written."""
+
+
+def _json_text(value) -> str:
+    """A value inside an array as JSON without spaces, numbers as written."""
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json_text(k)}:{_json_text(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def _flattened(fields: dict) -> Iterator[tuple[str, str | None]]:
+    """The leaves of a parsed object, under dotted keys. An array is a leaf."""
+    todo = list(reversed(fields.items()))
     while todo:
         key, value = todo.pop()
-        if isinstance(value, _Object):
-            todo += [(f"{key}.{inner}", v) for inner, v in reversed(value)]
-        elif isinstance(value, bool):
-            yield key, str(value).lower()
-        elif isinstance(value, list):
-            yield key, json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-        else:
+        if isinstance(value, dict):
+            todo += [(f"{key}.{inner}", v) for inner, v in reversed(value.items())]
+        elif value is None or isinstance(value, str):
             yield key, value
-
-
-class _Object(list):
-    """A JSON object as its pairs, repeated keys included."""
+        else:
+            yield key, _json_text(value)
 
 
 def parse_client_info(text: str) -> dict[str, str | None]:
-    """All keys of one text; none if it is neither form as a whole."""
+    """All keys of one text; none if it is neither form as a whole. A repeated key keeps its last value."""
     legacy = re.fullmatch(_LEGACY, text)
     try:
-        parsed = json.loads(text, object_pairs_hook=_Object, parse_int=str, parse_float=str, parse_constant=str)
-        found = dict(_flattened(parsed)) if isinstance(parsed, _Object) else {}
+        parsed = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_Number)
+        found = dict(_flattened(parsed)) if isinstance(parsed, dict) else {}
     except (ValueError, RecursionError):
         parts = legacy.group(1).split(", ") if legacy else []
         found = dict(part.split("=", 1) for part in parts if "=" in part)

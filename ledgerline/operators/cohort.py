@@ -74,10 +74,10 @@ def consented_adherence(adherence_records: DataFrame, eligible: DataFrame) -> Da
     """
     people = eligible.select(
         F.col("participant_id").alias("user_id"), F.col("study_id"), F.col("external_id")
-    )
-    # The join hash-partitions both sides on (user_id, study_id); the distinct over
-    # all columns reuses that partitioning instead of shuffling again.
-    kept = adherence_records.join(people, ["user_id", "study_id"], "inner").distinct()
+    ).distinct()
+    # Repeated rows go before the join. Were they removed after it, in its partitions, all rows
+    # of a very active participant would have to stay in one task.
+    kept = adherence_records.distinct().join(people, ["user_id", "study_id"], "inner")
     return kept.select(
         "user_id",
         "study_id",

@@ -328,6 +328,11 @@ def missingness_drivers(
     return found.select("variable", "category", "missing", "present", "odds", "p_value")
 
 
+def missingness_labels(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    """``missingness_drivers`` with the same parameters, in display form."""
+    return missingness.labels(missingness_drivers(spark, root, **parameters))
+
+
 def missingness_model(
     spark: SparkSession,
     root: str,

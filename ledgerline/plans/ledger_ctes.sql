@@ -156,8 +156,8 @@ flagged AS (
 client AS (
     SELECT *,
            CASE WHEN json_valid(client_info) AND json_type(client_info) = 'OBJECT' THEN 'json'
-                WHEN regexp_matches(client_info, '^ClientInfo \[(.*)\]$') THEN 'legacy' END AS ci_kind,
-           string_split(regexp_extract(client_info, '^ClientInfo \[(.*)\]$', 1), ', ') AS ci_parts
+                WHEN regexp_matches(client_info, '(?s)^ClientInfo \[(.*)\]$') THEN 'legacy' END AS ci_kind,
+           string_split(regexp_extract(client_info, '(?s)^ClientInfo \[(.*)\]$', 1), ', ') AS ci_parts
     FROM flagged
 ),
 ledger AS (

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ from ledgerline.schema import LEDGER_SCHEMA, UNSCORED_ASSESSMENTS
 
 LEGACY_NAMES = {"event_timestamp_x": "event_timestamp"}  # older snapshots' column names
 _CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-# Nulls are written as \N so that empty text survives a CSV round trip as empty text.
+# Nulls are written as \N so that empty text survives a CSV round trip as empty text. Text that
+# starts with a backslash gets another one, so that none reads as a null.
 _CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
@@ -50,6 +52,15 @@ _CSV_OPTIONS = {
 MOST_PARTS = 64
 
 
+_LONGEST = 2**31 - 1
+
+
+def _text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with every text column changed."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(*[change(F.col(c)).alias(c) if c in texts else F.col(c) for c in df.columns])
+
+
 def bucket_of(key: Column, buckets: int) -> Column:
     """The hash bucket of a key, the same in every run."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
@@ -132,6 +143,8 @@ class SnapshotStore:
         attempt = f"data/v{version}-{uuid.uuid4().hex}"
         observed = Observation(f"rows_v{version}_{uuid.uuid4().hex[:8]}")
         counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        if fmt == "csv":
+            counted = _text_columns(counted, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
         writer = counted.write.mode("errorifexists")
         target = f"{self.root}/{attempt}/table"
         if fmt == "csv":
@@ -147,6 +160,7 @@ class SnapshotStore:
             "rows": int(observed.get["rows"]),
             "columns": df.columns,
             "lineage": False,
+            "escaped": fmt == "csv",
         }
         if lineage is not None:
             lineage.write.mode("errorifexists").parquet(f"{self.root}/{attempt}/lineage")
@@ -265,7 +279,10 @@ class SnapshotStore:
             reader = self.spark.read.options(**_CSV_OPTIONS)
             if schema is not None:
                 reader = reader.schema(schema)
-            return reader.csv(path)
+            rows = reader.csv(path)
+            if not rec.get("escaped"):
+                return rows
+            return _text_columns(rows, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, _LONGEST)).otherwise(c))
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

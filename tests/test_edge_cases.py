@@ -44,6 +44,9 @@ def test_client_info_shapes(spark):
         },
         deep: {"a.b.c.d.e.f.g": "1.50"},
         '{"note": "{\\"x\\": 1}", "on": true, "n": "null"}': {"note": '{"x": 1}', "on": "true", "n": None},
+        '{"n": [1, 2.50, "x"], "o": [{"x": 1}], "e": []}': {"n": '[1,2.50,"x"]', "o": '[{"x":1}]', "e": "[]"},
+        '{"a": {"b": 1}, "a": {"c": 2}}': {"a.c": "2"},
+        "ClientInfo [a=b\nc, d=e]": {"a": "b\nc", "d": "e"},
         '{"appVersion": 27} trailing': {},
         "junk": {},
         '{"appVersion": 2': {},

@@ -66,3 +66,12 @@ def test_the_job_covers_every_supported_category(spark):
     table = jobs.contingency_min_support(spark, root, "in_study", "2023-01-01T00:00:00Z", "2024-06-01T00:00:00Z").collect()
     assert {(r.variable, r.category): r.n for r in found} == {(r.variable, r.category): r.missing + r.present for r in table}
     assert found and all(r.odds_ratio > 0 for r in found)
+
+
+def test_labels_show_odds_and_p_values(spark):
+    # Made up: counts and p-values at the edges of the display forms.
+    rows = [("a", "x", 1, 4, 0.000123), ("a", "y", 3, 20, 0.000123), ("b", "x", 12345, 10, 1.23e-5), ("c", "x", 5, 0, 3e-10), ("d", "x", 0, 9, 0.0)]
+    found = spark.createDataFrame(rows, "variable string, category string, missing long, present long, p_value double")
+    labels = missingness.labels(missingness.odds(found)).orderBy("variable", "category").collect()
+    assert [r.odds_label for r in labels] == ["0.2", "0.1", "1,234.5", "inf", "0.0"]
+    assert [r.title for r in labels[1:]] == ["a p=0.00012", "b p=1.2e-05", "c p=3e-10", "d p=0"]

@@ -82,3 +82,11 @@ def test_ledger_snapshot_stores_lineage_and_step_counts(spark, scratch):
     assert counts["ledger"] == read_ledger_snapshot(store, version, excluded=()).count()
     assert len(counts) == 9
     assert store.read_lineage(version).count() > 8
+
+
+def test_text_with_backslashes_survives_csv(spark, scratch):
+    store = SnapshotStore(spark, os.path.join(scratch, "backslashes"))
+    texts = ["\\N", "\\\\N", "\\", "a\\b", "", None, ' "x" ', "line\nbreak"]
+    store.write(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string"), fmt="csv")
+    stored = store.read_stored(schema=store.spark.createDataFrame([], "i int, t string").schema)
+    assert [r.t for r in stored.orderBy("i").collect()] == texts
