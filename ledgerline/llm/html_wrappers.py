@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<([/!?]?)([a-zA-Z][a-zA-Z0-9:-]*)?((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(?=[a-zA-Z/!?])([/!?]?)([a-zA-Z][a-zA-Z0-9:-]*)?((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 #: Elements without content, elements whose content is no markup, and elements inside a line of text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,6 +43,8 @@ NOT_ARTICLE_NAMES = set(
     " comment comments respond replies disqus widget toolbar pagination pager complementary contentinfo search".split()
 )
 MAIN = ("article", "main")
+#: Levels of elements that a wrapper tells apart. Deeper ones still end a block, and still hide what is not the article.
+DEEPEST = 150
 #: Pages that a text must be the same on to count as part of the template, besides half of the host's pages.
 SAME_ON = 3
 _SALTS = 32
@@ -79,6 +81,8 @@ def parse(page: str | None) -> Element:
             if tag not in INLINE and tag not in VOID and any(e.name.split(".")[0] == tag for e in stack[1:]):
                 while stack.pop().name.split(".")[0] != tag:
                     pass
+                if len(stack) > DEEPEST:
+                    stack[-1].children.append(Element("gap"))
         elif slash or tag in INLINE:
             continue
         elif tag in VOID:
@@ -93,7 +97,11 @@ def parse(page: str | None) -> Element:
                 open_tag = stack[-1].name.split(".")[0]
             words = sorted({w for found in NAMES.findall(rest) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w})
             element = Element(".".join([tag, *words]))
-            stack[-1].children.append(element)
+            if len(stack) <= DEEPEST:
+                stack[-1].children.append(element)
+            elif is_article_part(element.name):
+                stack[-1].children.append(Element("gap"))
+                element.children = stack[-1].children
             if not rest.endswith("/"):
                 stack.append(element)
     return root

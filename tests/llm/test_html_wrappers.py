@@ -63,3 +63,18 @@ def test_headings_that_recur_within_a_page_or_on_few_pages_are_no_template():
     assert read_all([page]) == ["Example\nCase 0\nExample\nCase 1\nExample\nCase 2"]
     pages = [f"<body><div><h1>Title {i}</h1><p>Text {i}</p>{'<h4>A quote</h4>' if i < 3 else ''}</div></body>" for i in range(9)]
     assert read_all(pages)[0] == "Title 0\nText 0\nA quote"
+
+
+def test_a_lone_less_than_sign_is_text(spark):
+    # Made up: comparisons that are no markup.
+    page = "<article><p>if a < b then</p><p>1<2 and <b>c</b> <= d</p><p>end</p></article>"
+    (row,) = main_text(spark.createDataFrame([(1, "https://a.example/1", page)], "page_id long, url string, html string")).collect()
+    assert row.text == "if a < b then\n1<2 and c <= d\nend"
+
+
+def test_thousands_of_nested_elements_keep_their_text(spark):
+    # Made up: text before, between and after the innermost elements, and a menu deep inside.
+    depth = 3000
+    page = "<article>" + "".join(f"<div>in{i}" for i in range(depth)) + "<nav>menu</nav>" + "".join(f"out{i}</div>" for i in range(depth)) + "</article>"
+    (row,) = main_text(spark.createDataFrame([(1, "https://a.example/1", page)], "page_id long, url string, html string")).collect()
+    assert row.text.split("\n") == [f"in{i}" for i in range(depth)] + [f"out{i}" for i in range(depth)]
