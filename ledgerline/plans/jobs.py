@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.client_info import client_info_pairs
 from ledgerline.functions.membership import membership_parts
-from ledgerline.operators import archive, arrival, cohort, conflicts, funnel, latency, missingness, recovery, removal, usage
+from ledgerline.operators import archive, arrival, cohort, conflicts, funnel, latency, losses, missingness
+from ledgerline.operators import recovery, removal, retention, scores, study_report as reports, usage
 from ledgerline.operators.reconcile import order_ledger
 from ledgerline.plans.ledger import LedgerPlan, build_row_counts as _row_counts, exclude_assessments, lineage_rows, plan_ledger
 from ledgerline.schema import CONSENT_CUTOFF, DOWNSTREAM_STAGES
@@ -264,6 +265,38 @@ def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
     return funnel.snapshot_summary(scored_ledger(spark, root))
 
 
+def study_report(
+    spark: SparkSession, root: str, study: str | None = None, stage: str = "in_study", place: str | None = None
+) -> DataFrame:
+    """A report row per tracked study, or for ``study`` alone.
+
+    The presence matrix and the participant by session matrix of ``stage`` are written under ``place``
+    (default: a new shared folder), with one folder per study.
+    """
+    registry, ledger = read_table(spark, root, "study_registry"), scored_ledger(spark, root)
+    if study is not None:
+        registry, ledger = registry.where(F.col("study_id") == study), ledger.where(F.col("study_id") == study)
+    shared_dir(spark)
+    place = place or fresh_location(spark, "study-report")
+    rows = ledger.select(reports.REPORT_COLUMNS).checkpoint()
+    reports.write_details(rows, registry, place, stage)
+    return reports.study_report(rows, registry)
+
+
+def participant_retention(spark: SparkSession, root: str) -> DataFrame:
+    return retention.participant_retention(consented_adherence(spark, root))
+
+
+def score_release(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """The scores of participants who share data, written under ``place`` with one folder per study."""
+    place = place or fresh_location(spark, "scores")
+    found = scores.score_release(
+        scored_ledger(spark, root), scores.released_scores(resolve_study_assets(spark, root), read_table(spark, root, "score_records"))
+    )
+    found.repartitionByRange("study_id", "record_id").write.partitionBy("study_id").parquet(place)
+    return spark.read.schema(found.schema).parquet(place).select(found.columns)
+
+
 # -- missing data ---------------------------------------------------------------------
 
 
@@ -367,6 +400,24 @@ def stage_loss_by_study(
     return missingness.stage_loss(rows.where(F.col("study_id").isNotNull()), by=("study_id",))
 
 
+def loss_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Where each completed assessment with missing data was lost first, and why."""
+    plan = ledger_plan(spark, root)
+    stored = {
+        "in_study": read_table(spark, root, "study_view_records", "record_id"),
+        "in_parquet": read_table(spark, root, "parquet_records", "recordid"),
+        "in_scores": read_table(spark, root, "score_records", "recordid"),
+    }
+    uploads = read_table(spark, root, "archive_uploads", "file_id", "record_id", "instance_guid")
+    return losses.loss_causes(
+        exclude_assessments(plan.ledger), plan.archive, uploads, dropped_uploads(spark, root), plan.resolved_assets, stored
+    )
+
+
+def loss_periods(spark: SparkSession, root: str) -> DataFrame:
+    return losses.loss_periods(scored_ledger(spark, root))
+
+
 # -- delays ------------------------------------------------------------------------
 
 
