@@ -42,7 +42,7 @@ def dashboard_tables(ledger: DataFrame, study_registry: DataFrame, history: Data
         "participant_session_matrix": funnel.participant_session_matrix(ledger),
         "weekly_delay_medians": latency.weekly_delay_medians(delays),
         "app_version_matrix": matrix,
-        "latest_app_share": usage.latest_app_share(matrix),
+        "latest_app_share": usage.latest_app_share(share),
         "monthly_active_users": monthly,
         "current_month_users": usage.current_month_users(monthly),
     }

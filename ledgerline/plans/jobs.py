@@ -3,6 +3,9 @@
 Every job plans its work lazily over the landed tables and returns a DataFrame;
 jobs that store a ledger snapshot write it under the cluster's shared folder
 (``spark.checkpoint.dir``) before returning what was stored.
+
+Every report also runs from a ledger version that is already stored, without building the
+ledger again: pass ``StoredLedger(store, folder)`` in place of the folder.
 """
 
 from __future__ import annotations
@@ -13,14 +16,14 @@ from pyspark.sql import functions as F
 from ledgerline.functions.client_info import client_info_pairs
 from ledgerline.functions.membership import membership_parts
 from ledgerline.operators import archive, arrival, cohort, conflicts, funnel, latency, losses, missingness
-from ledgerline.operators import recovery, removal, retention, scores, study_report as reports, usage
+from ledgerline.operators import recovery, removal, retention, score_shifts as shifts, scores, study_report as reports, usage
 from ledgerline.operators.reconcile import order_ledger
 from ledgerline.plans.ledger import LedgerPlan, build_row_counts as _row_counts, exclude_assessments, lineage_rows, plan_ledger
 from ledgerline.schema import CONSENT_CUTOFF, DOWNSTREAM_STAGES
 from ledgerline.plans import dashboard
 from ledgerline.session import fresh_location, prepare_session, shared_dir
 from ledgerline.sources import assets, stage_scans
-from ledgerline.sources.snapshots import SnapshotStore, read_ledger_snapshot
+from ledgerline.sources.snapshots import SnapshotStore, StoredLedger, read_ledger_snapshot
 from ledgerline.sources.tables import LedgerInputs, read_table
 
 
@@ -30,7 +33,13 @@ def ledger_plan(spark: SparkSession, root: str) -> LedgerPlan:
 
 
 def scored_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger without the unscored assessments: the input of every report."""
+    """The ledger without the unscored assessments: the input of every report.
+
+    It is built from the tables in ``root``, or read if ``root`` is a ``StoredLedger``.
+    """
+    if isinstance(root, StoredLedger):
+        prepare_session(spark)
+        return read_ledger_snapshot(root.store, root.version)
     return exclude_assessments(ledger_plan(spark, root).ledger)
 
 
@@ -297,6 +306,13 @@ def score_release(spark: SparkSession, root: str, place: str | None = None) -> D
     return spark.read.schema(found.schema).parquet(place).select(found.columns)
 
 
+def score_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Conditions under which an assessment's scores come out higher or lower."""
+    shared_dir(spark)
+    found = scores.released_scores(resolve_study_assets(spark, root), read_table(spark, root, "score_records"))
+    return shifts.score_shifts(scored_ledger(spark, root), found)
+
+
 # -- missing data ---------------------------------------------------------------------
 
 
@@ -468,12 +484,18 @@ def app_version_share(spark: SparkSession, root: str) -> DataFrame:
     return usage.app_version_share(usage.app_version_users(scored_ledger(spark, root)))
 
 
+def _stored_share(spark: SparkSession, root: str) -> DataFrame:
+    """The shares, checkpointed: finding the weeks reads them as well as the report."""
+    shared_dir(spark)
+    return app_version_share(spark, root).checkpoint()
+
+
 def app_version_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return usage.app_version_matrix(app_version_share(spark, root))
+    return usage.app_version_matrix(_stored_share(spark, root))
 
 
 def latest_app_share(spark: SparkSession, root: str) -> DataFrame:
-    return usage.latest_app_share(app_version_matrix(spark, root))
+    return usage.latest_app_share(_stored_share(spark, root))
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -309,6 +310,18 @@ def _stored_schema(columns: list[str]) -> StructType:
     )
 
 
+@dataclass(frozen=True)
+class StoredLedger:
+    """A folder of input tables together with a stored version of their ledger (the latest by default)."""
+
+    store: SnapshotStore
+    folder: str
+    version: int | None = None
+
+    def __fspath__(self) -> str:
+        return self.folder
+
+
 def read_ledger_snapshot(
     store: SnapshotStore,
     version: int | None = None,

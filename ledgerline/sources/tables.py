@@ -7,6 +7,7 @@ into the scan; nothing is inferred from the files.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.schema import INPUT_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str | os.PathLike, name: str) -> str:
+    return f"{os.fspath(root).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
