@@ -3,6 +3,8 @@
 import os
 
 from ledgerline.plans import jobs
+from ledgerline.plans.ledger import build_row_counts
+from ledgerline.sources.snapshots import SnapshotStore, read_ledger_snapshot
 
 
 def _plan_text(df) -> str:
@@ -48,3 +50,14 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_steps_are_counted_in_the_stored_ledger(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    version = jobs.write_ledger_snapshot(spark, _root(), store)
+    plan, stored = jobs.ledger_plan(spark, _root()), read_ledger_snapshot(store, version, excluded=())
+    assert "archive_uploads" not in _plan_text(build_row_counts(plan, stored))
+    found = {r.step: r.n for r in store.read_counts(version).collect()}
+    assert found["ledger"] == plan.ledger.count() and found["archive_records"] == plan.archive.count()
+    for step, stage in (("study_ids", "in_study"), ("parquet_ids", "in_parquet"), ("score_ids", "in_scores")):
+        assert found[step] == plan.presence.where(f"stage = '{stage}'").count()
