@@ -52,6 +52,12 @@ def test_results_do_not_depend_on_partition_count(spark):
     assert few == many
 
 
+def test_reports_read_only_the_ledger_columns_they_use(spark):
+    text = _plan_text(jobs.funnel_all_time(spark, _root()))
+    scans = [line for line in text.splitlines() if "ReadSchema" in line and "archive_uploads" in line]
+    assert scans and all("schedule_guid" not in line and "client_info" not in line for line in scans)
+
+
 def test_steps_are_counted_in_the_stored_ledger(spark, scratch):
     store = SnapshotStore(spark, scratch)
     version = jobs.write_ledger_snapshot(spark, _root(), store)
