@@ -67,3 +67,18 @@ def test_steps_are_counted_in_the_stored_ledger(spark, scratch):
     assert found["ledger"] == plan.ledger.count() and found["archive_records"] == plan.archive.count()
     for step, stage in (("study_ids", "in_study"), ("parquet_ids", "in_parquet"), ("score_ids", "in_scores")):
         assert found[step] == plan.presence.where(f"stage = '{stage}'").count()
+
+
+def test_archive_records_meet_their_stage_flags_where_they_are(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        text = _plan_text(jobs.ledger_plan(spark, _root()).ledger)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The activity log and the archive are joined last: nothing is shuffled after it.
+    lines = text.splitlines()
+    joins = [i for i, line in enumerate(lines) if "FullOuter" in line]
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(joins) == 2 and joins[0] < shuffles[0]
+    assert "instance_guid" in lines[joins[0]] or "__a_key" in lines[joins[0]]
