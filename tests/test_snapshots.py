@@ -90,3 +90,9 @@ def test_text_with_backslashes_survives_csv(spark, scratch):
     store.write(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string"), fmt="csv")
     stored = store.read_stored(schema=store.spark.createDataFrame([], "i int, t string").schema)
     assert [r.t for r in stored.orderBy("i").collect()] == texts
+
+
+def test_versions_are_stored_in_the_smaller_form(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    store.write(spark.range(3))
+    assert all(name.endswith(".zstd.parquet") for name in (f.split("/")[-1] for f in store.read_stored().inputFiles()))
