@@ -2,8 +2,11 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerline.plans import jobs
 from ledgerline.plans.ledger import build_row_counts
+from ledgerline.schema import DOWNSTREAM_STAGES
 from ledgerline.sources.snapshots import SnapshotStore, read_ledger_snapshot
 
 
@@ -82,3 +85,37 @@ def test_archive_records_meet_their_stage_flags_where_they_are(spark):
     shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
     assert len(joins) == 2 and joins[0] < shuffles[0]
     assert "instance_guid" in lines[joins[0]] or "__a_key" in lines[joins[0]]
+
+
+def _times_moved(text: str, column: str) -> list[int]:
+    """For each scan that reads ``column``, how often its rows are shuffled by hash on their way to the result."""
+    lines, found = text.splitlines(), []
+    depth = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in lines]
+    for i, line in enumerate(lines):
+        if "FileScan" in line and column in line:
+            least, moves = depth[i], 0
+            for j in range(i - 1, -1, -1):
+                if depth[j] < least:
+                    least, moves = depth[j], moves + ("Exchange hashpartitioning" in lines[j])
+            found.append(moves)
+    return found
+
+
+def test_whole_rows_are_moved_once_per_side_and_join(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        text = _plan_text(jobs.ledger_plan(spark, _root()).ledger)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Uploads by record and instance; activity records by participant and instance.
+    assert _times_moved(text, "schedule_guid") == [2]
+    assert _times_moved(text, "session_guid") == [2]
+
+
+def test_an_activity_record_of_two_uploads_counts_once(spark):
+    rows = [("u", "i", "r1", 1), ("u", "i", "r2", 1), ("u", "j", None, 0), ("u", "j", None, 0), (None, "k", "r3", 1)]
+    found = spark.createDataFrame(rows, "user_id string, instance_guid string, record_id string, in_archive int")
+    none = {name: F.lit(None).cast("string") for name in ("external_id",)} | {s: F.lit(0) for s in DOWNSTREAM_STAGES}
+    counts = {r.step: r.n for r in build_row_counts(jobs.ledger_plan(spark, _root()), found.withColumns(none)).collect()}
+    assert (counts["consented_adherence"], counts["archive_records"], counts["ledger"]) == (3, 3, 5)
