@@ -56,6 +56,15 @@ def test_a_small_batch_writes_only_the_buckets_it_touches(spark, scratch):
     assert len(scores.record(scores.latest_version())["parts"]) == 2
 
 
+def test_a_replayed_batch_writes_no_ledger_rows(spark, scratch):
+    inputs = LedgerInputs.load(spark, _root())
+    state = LedgerState(spark, os.path.join(scratch, "state"), buckets=4)
+    batch = {t: getattr(inputs, t) for t in GROWING}
+    first, again = (merge_batch(state, inputs, batch, batch_id=name) for name in ("all", "all-again"))
+    assert again == first + 1
+    assert state.ledger.record(first)["parts"] == state.ledger.record(again)["parts"]
+
+
 def test_an_older_upload_never_replaces_a_later_one(spark, scratch):
     uploads = read_table(spark, _root(), "archive_uploads")
     newest = archive.latest_uploads(uploads).select("file_id")
