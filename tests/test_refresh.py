@@ -33,6 +33,37 @@ def test_batches_merge_to_the_full_ledger(spark, scratch):
     assert spark_rows(state.current_ledger()) == spark_rows(plan_ledger(inputs).ledger)
 
 
+def test_a_large_batch_builds_the_ledger_without_a_search_for_touched_records(spark, scratch, monkeypatch):
+    def search(*_):
+        raise AssertionError("the touched records were searched for")
+
+    monkeypatch.setattr("ledgerline.plans.refresh._presence_change", search)
+    inputs = LedgerInputs.load(spark, _root())
+    state = LedgerState(spark, os.path.join(scratch, "state"), buckets=4)
+    split = {t: _halves(getattr(inputs, t)) for t in GROWING}
+    for i in range(2):
+        merge_batch(state, inputs, {t: parts[i] for t, parts in split.items()}, batch_id=f"b{i}")
+    assert spark_rows(state.current_ledger()) == spark_rows(plan_ledger(inputs).ledger)
+
+
+def test_small_batches_merge_to_the_full_ledger(spark, scratch):
+    inputs = LedgerInputs.load(spark, _root())
+    state = LedgerState(spark, os.path.join(scratch, "state"), buckets=4)
+    late = {t: F.pmod(F.xxhash64(*getattr(inputs, t).columns), F.lit(25)) == 0 for t in GROWING}
+    merge_batch(state, inputs, {t: getattr(inputs, t).where(~is_late) for t, is_late in late.items()}, batch_id="early")
+    merge_batch(state, inputs, {t: getattr(inputs, t).where(is_late) for t, is_late in late.items()}, batch_id="late")
+    assert spark_rows(state.current_ledger()) == spark_rows(plan_ledger(inputs).ledger)
+
+
+def test_a_partly_repeated_batch_stores_its_new_rows_only(spark, scratch):
+    inputs = LedgerInputs.load(spark, _root())
+    state = LedgerState(spark, os.path.join(scratch, "state"), buckets=4)
+    scores = inputs.score_records.distinct()
+    for i, batch in enumerate((_halves(scores)[0], scores, scores)):
+        merge_batch(state, inputs, {"score_records": batch}, batch_id=f"b{i}")
+    assert state.rows("score_records", scores).count() == scores.count()
+
+
 def test_streamed_uploads_keep_the_latest(spark, scratch):
     uploads = read_table(spark, _root(), "archive_uploads")
     source, store = os.path.join(scratch, "source"), SnapshotStore(spark, os.path.join(scratch, "result"))
